@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harmonia.functions.vocab import DEFAULT_PRESET, VehiclePreset
-from harmonia.plans import checks, crosswalk, harmonize, scenarios
+from harmonia.plans import checks, crosswalk, harmonize, publish, scenarios
+from harmonia.session import work_path
 from harmonia.sources.tables import Tables
 
 
@@ -212,3 +213,145 @@ def compare_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appended control table as a lazy frame, without publishing it."""
     return Pipeline(spark, data_dir).control
+
+
+# ---- reports and checks ---------------------------------------------------------
+
+def repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simulation runs exported more than once."""
+    return checks.repeated_runs(Tables(spark, data_dir).sim_vehicles)
+
+
+def sim_cell_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run count and strict means per simulated configuration."""
+    return checks.sim_cell_means(Tables(spark, data_dir).sim_vehicles)
+
+
+def lookup_technology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run with its crosswalk technology."""
+    p = Pipeline(spark, data_dir)
+    return checks.lookup_technology(p.t.sim_vehicles, p.crosswalk)
+
+
+def sim_row_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-run harmonization quantities."""
+    p = Pipeline(spark, data_dir)
+    return checks.sim_row_metrics(p.t.sim_vehicles, p.crosswalk, p.t.price_index, p.preset)
+
+
+def sim_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs by the reason the harmonization leaves them out."""
+    p = Pipeline(spark, data_dir)
+    return checks.sim_rejects(p.t.sim_vehicles, p.crosswalk, p.preset)
+
+
+def target_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target rows by the reason the normalization leaves them out."""
+    return checks.target_rejects(Tables(spark, data_dir).target_vehicles)
+
+
+def class_recode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw vehicle classes of both sources and their size classes."""
+    t = Tables(spark, data_dir)
+    return checks.class_recode_summary(t.sim_vehicles, t.target_vehicles)
+
+
+def detail_recode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target detail labels, their technologies and whether they are kept."""
+    return checks.detail_recode_summary(Tables(spark, data_dir).target_vehicles)
+
+
+def deflate_target_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target prices restated in 2005 dollars."""
+    t = Tables(spark, data_dir)
+    return checks.deflate_target_prices(t.target_vehicles, t.price_index)
+
+
+def target_scenario_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized target values per scenario side by side."""
+    p = Pipeline(spark, data_dir)
+    return checks.target_scenario_wide(p.target, p.preset)
+
+
+def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known-year coverage of each simulation series."""
+    p = Pipeline(spark, data_dir)
+    return checks.series_coverage(harmonize.series_grid(p.prepared, p.preset))
+
+
+def hierarchy_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size classes whose USA light-duty parent lookup would fail."""
+    p = Pipeline(spark, data_dir)
+    return checks.hierarchy_gaps(p.target, p.series, p.t.size_class_map, p.preset)
+
+
+def progress_pair_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-progress series years without exactly one low-progress partner."""
+    p = Pipeline(spark, data_dir)
+    pairs = scenarios.progress_pairs(p.series, p.preset)
+    return pairs.where(pairs["n_low"] != 1)
+
+
+def base_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide base assumptions as one row per key and year."""
+    return checks.base_long(Tables(spark, data_dir).base_assumptions)
+
+
+def base_key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base keys held by more than one row."""
+    return checks.base_key_repeats(Tables(spark, data_dir).base_assumptions)
+
+
+def interpolate_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base series with interior gaps interpolated, ends left empty."""
+    return checks.base_series_fill(Tables(spark, data_dir).base_assumptions, hold_ends=False)
+
+
+def fill_base_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base series with every gap filled, ends held."""
+    return checks.base_series_fill(Tables(spark, data_dir).base_assumptions, hold_ends=True)
+
+
+def base_parent_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base assumptions averaged up to parent subsectors."""
+    t = Tables(spark, data_dir)
+    return checks.base_parent_means(t.base_assumptions, t.size_class_map)
+
+
+def factor_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range of the published factors per scenario and variable."""
+    p = Pipeline(spark, data_dir)
+    return checks.factor_ranges(p.target_factors, p.preset)
+
+
+def control_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control entries defined more than once after the append."""
+    return checks.control_rule_conflicts(Pipeline(spark, data_dir).control.drop("__order"))
+
+
+# ---- publishing -------------------------------------------------------------------
+
+def assumptions_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Publish the harmonized assumptions table and return it as written.
+
+    Writes annotated CSV to ``out_path`` (default: ``published/assumptions_table``
+    under the shared working folder), overwriting the previous output.
+    """
+    p = Pipeline(spark, data_dir)
+    path = out_path or work_path(spark, "published", "assumptions_table")
+    publish.publish_assumptions_table(harmonize.assumptions_table_ordered(p.t.base_assumptions, p.wide), path)
+    return publish.read_assumptions_table(spark, path)
+
+
+def control_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Publish the scenario control table (rules plus new factors) and return it as written."""
+    path = out_path or work_path(spark, "published", "control_table")
+    publish.publish_control_table(Pipeline(spark, data_dir).control, path)
+    return publish.read_control_table(spark, path)
+
+
+def write_annotated_rules(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Publish the control table and count its rendered data lines as written."""
+    path = out_path or work_path(spark, "published", "control_table_lines")
+    publish.publish_control_table(Pipeline(spark, data_dir).control, path)
+    return publish.control_lines(spark, path)
