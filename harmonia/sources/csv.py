@@ -165,15 +165,15 @@ def read_annotated_csv(
 
 # ---- rendering and writing ----------------------------------------------------
 
-def format_double(c: Column) -> Column:
-    """Shortest decimal text of a double; whole numbers without ``.0``; null as NA."""
+def format_double(c: Column, null_text: str = NA) -> Column:
+    """Shortest decimal text of a double; whole numbers without ``.0``; null as ``null_text``."""
     whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
     plain = (F.abs(c) >= F.lit(1e-3)) & (F.abs(c) < F.lit(1e7))
     as_decimal = F.regexp_replace(
         F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ""
     )
     return (
-        F.when(c.isNull(), F.lit(NA))
+        F.when(c.isNull(), F.lit(null_text))
         .when(F.isnan(c), F.lit("NaN"))
         .when(whole, c.cast("long").cast("string"))
         .when(plain, c.cast("string"))
@@ -181,29 +181,35 @@ def format_double(c: Column) -> Column:
     )
 
 
-def format_text(c: Column) -> Column:
+def format_text(c: Column, null_text: str = NA) -> Column:
     """Text as is, double-quoted when it holds a comma, quote or line break or starts with '#'."""
     needs_quotes = c.rlike('[,"\r\n]') | c.startswith("#")
     quoted = F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
-    return F.when(c.isNull(), F.lit(NA)).when(needs_quotes, quoted).otherwise(c)
+    if null_text == "":
+        needs_quotes = needs_quotes | (c == F.lit(""))
+    return F.when(c.isNull(), F.lit(null_text)).when(needs_quotes, quoted).otherwise(c)
 
 
-def format_field(df: DataFrame, name: str) -> Column:
+def format_field(df: DataFrame, name: str, null_text: str = NA) -> Column:
     c = F.col(f"`{name}`")
     dtype = df.schema[name].dataType
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return format_double(c.cast("double"))
+        return format_double(c.cast("double"), null_text)
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return F.coalesce(c.cast("string"), F.lit(NA))
+        return F.coalesce(c.cast("string"), F.lit(null_text))
     if isinstance(dtype, T.StringType):
-        return format_text(c)
-    return format_text(c.cast("string"))
+        return format_text(c, null_text)
+    return format_text(c.cast("string"), null_text)
 
 
-def render_line(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """One CSV data line per row: fields in column order joined by commas."""
+def render_line(df: DataFrame, columns: Sequence[str] | None = None, null_text: str = NA) -> Column:
+    """One CSV data line per row: fields in column order joined by commas.
+
+    With an empty ``null_text`` an empty string is written quoted, so it
+    stays distinct from null.
+    """
     columns = list(columns or df.columns)
-    return F.concat_ws(",", *[format_field(df, c) for c in columns])
+    return F.concat_ws(",", *[format_field(df, c, null_text) for c in columns])
 
 
 def header_line(names: Sequence[str]) -> str:
@@ -237,6 +243,7 @@ def write_annotated_csv(
     columns: Sequence[str] | None = None,
     order_by: Sequence[str] | None = None,
     single_file: bool = False,
+    null_text: str = NA,
 ) -> None:
     """Overwrite ``path`` with files of preamble lines, a header line and rendered rows.
 
@@ -248,13 +255,22 @@ def write_annotated_csv(
     """
     columns = list(columns or df.columns)
     names = list(header or columns)
-    lines = df.select(render_line(df, columns).alias("value"), *[F.col(c) for c in (order_by or [])])
+    lines = df.select(render_line(df, columns, null_text).alias("value"), *[F.col(c) for c in (order_by or [])])
     if order_by:
         lines = lines.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     lines = lines.select("value")
     if single_file:
         lines = lines.coalesce(1)
-    framed = lines.mapInArrow(_prepend([*preamble, header_line(names)]), "value string")
+    write_framed_lines(lines, path, [*preamble, header_line(names)])
+
+
+def write_framed_lines(lines: DataFrame, path: str, head: Sequence[str]) -> None:
+    """Overwrite ``path`` with text files that each start with ``head`` and go on with ``lines``.
+
+    ``lines`` has one string column, ``value``.  Row order within a
+    partition is kept; empty partitions write no file.
+    """
+    framed = lines.mapInArrow(_prepend(list(head)), "value string")
     framed.write.mode("overwrite").text(path)
 
 
