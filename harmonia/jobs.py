@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harmonia.functions.vocab import DEFAULT_PRESET, VehiclePreset
 from harmonia.plans import checks, crosswalk, harmonize, publish, scenarios
-from harmonia.session import work_path
+from harmonia.session import stage, work_path
 from harmonia.sources.tables import Tables
 
 
@@ -42,12 +42,13 @@ class Pipeline:
 
     @property
     def series(self) -> DataFrame:
-        return self._get("series", lambda: harmonize.build_series(self.prepared, self.preset))
+        return self._get("series", lambda: stage(harmonize.build_series(self.prepared, self.preset)))
 
     @property
     def target(self) -> DataFrame:
         return self._get(
-            "target", lambda: harmonize.normalize_target(self.t.target_vehicles, self.t.price_index, self.preset)
+            "target",
+            lambda: stage(harmonize.normalize_target(self.t.target_vehicles, self.t.price_index, self.preset)),
         )
 
     @property
@@ -64,7 +65,7 @@ class Pipeline:
 
     @property
     def wide(self) -> DataFrame:
-        return self._get("wide", lambda: harmonize.wide_update_table(self.spliced, self.preset))
+        return self._get("wide", lambda: stage(harmonize.wide_update_table(self.spliced, self.preset)))
 
     @property
     def target_factors(self) -> DataFrame:
@@ -339,7 +340,7 @@ def assumptions_table(spark: SparkSession, data_dir: str, out_path: str | None =
     """
     p = Pipeline(spark, data_dir)
     path = out_path or work_path(spark, "published", "assumptions_table")
-    publish.publish_assumptions_table(harmonize.assumptions_table_ordered(p.t.base_assumptions, p.wide), path)
+    publish.publish_assumptions_table(harmonize.assumptions_table(p.t.base_assumptions, p.wide), path)
     return publish.read_assumptions_table(spark, path)
 
 

@@ -294,18 +294,6 @@ def assumptions_table(base: DataFrame, wide: DataFrame) -> DataFrame:
     return upsert(base, wide, BASE_KEYS)
 
 
-def assumptions_table_ordered(base: DataFrame, wide: DataFrame) -> DataFrame:
-    """:func:`assumptions_table` with ``__part`` and ``__seq`` columns for publishing in order.
-
-    ``__seq`` is taken at the base scan, so kept base rows keep their scan
-    order; update rows follow.
-    """
-    numbered = base.withColumn("__seq", F.monotonically_increasing_id())
-    kept = anti_join_keys(numbered, wide, BASE_KEYS).withColumn("__part", F.lit(0))
-    new = wide.select(*base.columns).withColumn("__seq", F.lit(0).cast("long")).withColumn("__part", F.lit(1))
-    return kept.unionByName(new)
-
-
 def base_rows_kept(base: DataFrame, wide: DataFrame) -> DataFrame:
     """Base rows the update leaves untouched (repeats kept)."""
     return anti_join_keys(base, wide, BASE_KEYS)

@@ -39,15 +39,18 @@ CONTROL_COLUMNS = ["scenario", "supplysector", "subsector", "technology", "varia
 ASSUMPTIONS_HEADER = [*BASE_KEYS, *[str(y) for y in GRID_YEARS]]
 
 
-def publish_assumptions_table(ordered: DataFrame, path: str) -> None:
-    """Write base rows first (scan order), then the update rows, as annotated CSV."""
+def publish_assumptions_table(table: DataFrame, path: str) -> None:
+    """Write the upserted table as annotated CSV, one file per partition.
+
+    No sort: the upsert keeps base partitions in scan order ahead of the
+    update partitions, and part files are numbered in partition order.
+    """
     sink.write_annotated_csv(
-        ordered,
+        table,
         path,
         sink.preamble_lines(ASSUMPTIONS_META, PREAMBLE_LINES),
         header=ASSUMPTIONS_HEADER,
         columns=[*BASE_KEYS, *YEAR_COLUMNS],
-        order_by=["__part", "__seq", *BASE_KEYS],
     )
 
 

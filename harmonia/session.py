@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning and
 # skew splitting, UTC timestamps, and no web UI.
@@ -91,3 +91,15 @@ def local_fs_path(path: str) -> str:
 def ensure_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(os.path.dirname(local_fs_path(path)) or ".", exist_ok=True)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialize a small intermediate once and cut its lineage.
+
+    Used for aggregated stages (one row per series and year) that several
+    later steps read: they then scan the saved rows instead of re-running the
+    raw scans, joins and aggregations behind them.  The data goes to the
+    reliable checkpoint folder, so a lost executor does not lose it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
