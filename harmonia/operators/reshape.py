@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,11 +86,10 @@ def complete_grid(
     series = df.select(*keys).distinct()
     added = grid_rows(series, time, grid).withColumn("__obs", F.lit(False))
     both = observed.unionByName(added, allowMissingColumns=True)
-    from pyspark.sql import Window
 
     w = Window.partitionBy(*keys).orderBy(F.col(time).asc(), F.col("__obs").desc())
-    prev_time = F.lag(time).over(w)
-    kept = both.where(F.col("__obs") | prev_time.isNull() | (prev_time != F.col(time)))
+    marked = both.withColumn("__prev", F.lag(time).over(w))
+    kept = marked.where(F.col("__obs") | F.col("__prev").isNull() | (F.col("__prev") != F.col(time))).drop("__prev")
     if flag:
         return kept.withColumnRenamed("__obs", flag)
     return kept.drop("__obs")

@@ -428,3 +428,21 @@ READ_SIM_EXPORT = """SELECT model_year, vehicle_class, powertrain, progress, per
 READ_TARGET_CSV = "SELECT * FROM target_vehicles"
 READ_ANNOTATED_RULES = "SELECT * FROM scenario_rules"
 READ_BASE_ANNOTATED = "SELECT * FROM base_assumptions"
+
+
+def _text_field(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL THEN 'NA' WHEN regexp_matches({col}, '[,\"\\r\\n]') OR starts_with({col}, '#') "
+            f"THEN '\"' || replace({col}, '\"', '\"\"') || '\"' ELSE {col} END")
+
+
+def _double_field(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL THEN 'NA' WHEN {col} = floor({col}) AND abs({col}) < 1e15 "
+            f"THEN CAST(CAST({col} AS BIGINT) AS VARCHAR) ELSE CAST({col} AS VARCHAR) END")
+
+
+WRITE_ANNOTATED_RULES = _with(*CONTROL) + f"""SELECT line, count(*) AS copies FROM (
+  SELECT concat_ws(',', {_text_field('scenario')}, {_text_field('supplysector')}, {_text_field('subsector')},
+                   {_text_field('technology')}, {_text_field('variable')}, {_text_field('value')},
+                   {_double_field('adj_factor')}, coalesce(CAST(rule_number AS VARCHAR), 'NA')) AS line
+  FROM control)
+GROUP BY line"""

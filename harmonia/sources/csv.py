@@ -35,13 +35,15 @@ def _csv_options(null_value: str = "") -> dict[str, str]:
         "nullValue": null_value,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "quote": '"',
+        "escape": '"',
         "mode": "FAILFAST",
     }
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
     """Column names from the header line (read without scanning the data)."""
-    return spark.read.options(header="true", inferSchema="false").csv(path).columns
+    return spark.read.options(header="true", inferSchema="false", quote='"', escape='"').csv(path).columns
 
 
 def _typed_schema(names: Sequence[str], types: Mapping[str, T.DataType]) -> T.StructType:
@@ -157,7 +159,7 @@ def read_annotated_csv(
             F.col("value"),
             ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in positional.fields),
             {"nullValue": null_value, "mode": "FAILFAST", "ignoreLeadingWhiteSpace": "false",
-             "ignoreTrailingWhiteSpace": "false"},
+             "ignoreTrailingWhiteSpace": "false", "quote": '"', "escape": '"'},
         ).alias("r")
     )
     return parsed.select(*[F.col(f"r.c{i}").alias(rename.get(n, n)) for i, n in enumerate(names)])

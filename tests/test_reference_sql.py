@@ -33,6 +33,7 @@ CASES = {
     "source_scenario_factors": R.SOURCE_SCENARIO_FACTORS,
     "compare_factors": R.COMPARE_FACTORS,
     "control_table": R.CONTROL_TABLE,
+    "write_annotated_rules": R.WRITE_ANNOTATED_RULES,
     "factor_ranges": R.FACTOR_RANGES,
     "control_rule_conflicts": R.CONTROL_RULE_CONFLICTS,
     "progress_pair_check": R.PROGRESS_PAIR_CHECK,
