@@ -148,3 +148,32 @@ def deflate_by_year(
         .withColumn(out, F.col(amount) * F.try_divide(F.col("_to_v"), F.col("_from_v")))
         .drop("_to_key", "_from_key", "_to_y", "_to_v", "_from_y", "_from_v")
     )
+
+
+def matches_pattern(column: Column | str, pattern: str) -> Column:
+    """Regex test that is false, never null, for a null value (``grepl`` semantics)."""
+    return F.coalesce(_col(column).rlike(pattern), F.lit(False))
+
+
+def is_number(column: Column | str) -> Column:
+    """True for a non-null, non-NaN value."""
+    c = _col(column)
+    return c.isNotNull() & ~F.isnan(c)
+
+
+def recode_rules(column: Column | str, rules: Sequence[tuple[str, str, str]]) -> Column:
+    """First matching rule wins; each rule is ``(kind, pattern, label)`` with kind ``regex`` or ``exact``.
+
+    Values matching no rule, and null, give null.
+    """
+    c = _col(column)
+    expr = None
+    for kind, pattern, label in rules:
+        cond = c.rlike(pattern) if kind == "regex" else c == F.lit(pattern)
+        expr = (F.when if expr is None else expr.when)(cond, F.lit(label))
+    return expr if expr is not None else F.lit(None).cast("string")
+
+
+def year_from_text(column: Column | str) -> Column:
+    """A year stored as text back to an integer; text that is not a whole number gives null."""
+    return _col(column).try_cast("int")

@@ -42,13 +42,13 @@ class Pipeline:
 
     @property
     def series(self) -> DataFrame:
-        return self._get("series", lambda: stage(harmonize.build_series(self.prepared, self.preset)))
+        return self._get("series", lambda: stage(harmonize.build_series(self.prepared, self.preset), "series"))
 
     @property
     def target(self) -> DataFrame:
         return self._get(
             "target",
-            lambda: stage(harmonize.normalize_target(self.t.target_vehicles, self.t.price_index, self.preset)),
+            lambda: stage(harmonize.normalize_target(self.t.target_vehicles, self.t.price_index, self.preset), "target"),
         )
 
     @property
@@ -65,7 +65,7 @@ class Pipeline:
 
     @property
     def wide(self) -> DataFrame:
-        return self._get("wide", lambda: stage(harmonize.wide_update_table(self.spliced, self.preset)))
+        return self._get("wide", lambda: stage(harmonize.wide_update_table(self.spliced, self.preset), "wide_update"))
 
     @property
     def target_factors(self) -> DataFrame:

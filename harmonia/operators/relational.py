@@ -34,8 +34,9 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], right_k
     return reduce(lambda a, b: a & b, conds)
 
 
-def _prefixed(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(prefix + c) if c in keys else F.col(c) for c in df.columns])
+def _q(name: str) -> Column:
+    """A column reference that takes the name literally, dots and spaces included."""
+    return F.col(f"`{name}`")
 
 
 def join_on_keys(
@@ -47,7 +48,7 @@ def join_on_keys(
     ones).  Right key names may differ from the left ones.
     """
     right_keys = list(right_keys or keys)
-    r = right.select(*[F.col(c).alias("__r_" + c) if c in right_keys else F.col(c) for c in right.columns])
+    r = right.select(*[_q(c).alias("__r_" + c) if c in right_keys else _q(c) for c in right.columns])
     cond = reduce(lambda a, b: a & b, [left[lk].eqNullSafe(r["__r_" + rk]) for lk, rk in zip(keys, right_keys)])
     joined = left.join(r, cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
@@ -158,3 +159,47 @@ def strict_lookup(
     reason = F.concat(F.lit(f"{what} failed for key "), key_text(keys),
                       F.lit(": matches="), F.coalesce(F.col("__n").cast("string"), F.lit("0")))
     return fail_when(joined, bad, reason).drop("__n")
+
+
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Lower-case every column name."""
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
+def left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_keys: Sequence[str] | None = None,
+    suffixes: tuple[str, str] = (".x", ".y"),
+) -> DataFrame:
+    """Null-safe left lookup; clashing non-key columns get ``.x`` / ``.y`` suffixes.
+
+    Duplicate right keys multiply the matching left rows.
+    """
+    right_keys = list(right_keys or keys)
+    clashes = (set(left.columns) & set(right.columns)) - set(keys) - set(right_keys)
+    l = left.select(*[_q(c).alias(c + suffixes[0]) if c in clashes else _q(c) for c in left.columns])
+    r = right.select(*[_q(c).alias(c + suffixes[1]) if c in clashes else _q(c) for c in right.columns])
+    return join_on_keys(l, r, keys, "left", right_keys)
+
+
+def sort_rows(df: DataFrame, *cols: str) -> DataFrame:
+    """Ascending sort with nulls last; ties keep no particular order (use only at a sink)."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+
+
+def aggregate_to_parent(
+    df: DataFrame,
+    hierarchy: DataFrame,
+    on: Sequence[str],
+    parent: str,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    parent_alias: str | None = None,
+) -> DataFrame:
+    """Map each row to its single parent (strictly) and take strict means of ``measures``.
+
+    ``hierarchy`` holds ``on`` columns and ``parent``; every row must find
+    exactly one hierarchy row with a non-null parent, else the job fails.
+    """
+    looked = strict_lookup(df, hierarchy.select(*on, parent), on, [parent], what="parent")
+    alias = parent_alias or parent
+    return looked.groupBy(*keys, F.col(parent).alias(alias)).agg(*[strict_mean(m, m) for m in measures])

@@ -32,6 +32,7 @@ from harmonia.operators.relational import (
     broadcast_if_small,
     clone_category,
     join_on_keys,
+    semi_join_keys,
     strict_lookup,
     strict_mean,
     strict_mean_where,
@@ -299,14 +300,19 @@ def base_rows_kept(base: DataFrame, wide: DataFrame) -> DataFrame:
     return anti_join_keys(base, wide, BASE_KEYS)
 
 
-def base_key_counts(base: DataFrame) -> DataFrame:
-    """Rows per base key (null-safe), for the upsert report and change review."""
-    return base.groupBy(*BASE_KEYS).agg(F.count(F.lit(1)).alias("removed"))
+def replaced_base_rows(base: DataFrame, wide: DataFrame) -> DataFrame:
+    """Base rows whose keys the update replaces.
+
+    The update keys are few (bounded by the harmonized categories), so they are
+    broadcast after a size check and the base table is filtered where it is
+    read, before any aggregation or shuffle.
+    """
+    return semi_join_keys(base, broadcast_if_small(wide.select(*BASE_KEYS)), BASE_KEYS)
 
 
 def upsert_report(base: DataFrame, wide: DataFrame) -> DataFrame:
     """Per update key: replace or insert, and how many base rows it removes."""
-    counts = base_key_counts(base)
+    counts = replaced_base_rows(base, wide).groupBy(*BASE_KEYS).agg(F.count(F.lit(1)).alias("removed"))
     joined = join_on_keys(wide.select(*BASE_KEYS), counts, BASE_KEYS, "left")
     removed = F.coalesce(F.col("removed"), F.lit(0)).cast("long")
     return joined.select(
@@ -318,7 +324,7 @@ def upsert_report(base: DataFrame, wide: DataFrame) -> DataFrame:
 
 def assumptions_changes(base: DataFrame, wide: DataFrame) -> DataFrame:
     """Base mean, published value and their ratio per replaced key and model year."""
-    base_means = base.groupBy(*BASE_KEYS).agg(*[F.avg(c).alias(c) for c in YEAR_COLUMNS])
+    base_means = replaced_base_rows(base, wide).groupBy(*BASE_KEYS).agg(*[F.avg(c).alias(c) for c in YEAR_COLUMNS])
     base_long = pivot_longer(base_means, BASE_KEYS, YEAR_COLUMNS, "year", "base_value", names=GRID_YEARS)
     new_long = pivot_longer(wide, BASE_KEYS, YEAR_COLUMNS, "year", "new_value", names=GRID_YEARS)
     joined = join_on_keys(new_long, base_long, [*BASE_KEYS, "year"], "inner")

@@ -93,13 +93,16 @@ def ensure_parent(path: str) -> None:
         os.makedirs(os.path.dirname(local_fs_path(path)) or ".", exist_ok=True)
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialize a small intermediate once and cut its lineage.
 
     Used for aggregated stages (one row per series and year) that several
     later steps read: they then scan the saved rows instead of re-running the
-    raw scans, joins and aggregations behind them.  The data goes to the
-    reliable checkpoint folder, so a lost executor does not lose it.
+    raw scans, joins and aggregations behind them.  The rows are written once
+    as a parquet table in a new folder under the shared working folder (one
+    job, no recomputation), so a lost executor does not lose them.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_work_path(spark, "stages", name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -279,3 +279,50 @@ def test_types_of_series_output(spark):
     out = fill_grid(hold_case(spark), ["k"], "year", "value", GRID)
     assert out.schema["year"].dataType == T.IntegerType()
     assert out.schema["value"].dataType == T.DoubleType()
+
+
+def test_pattern_and_number_filters(spark):
+    from harmonia.functions.expressions import is_number, matches_pattern
+
+    df = spark.createDataFrame([("EREVPHEV20", 1.0), ("BEV200", float("nan")), (None, None)], "p string, v double")
+    out = df.select(matches_pattern("p", "EREVPHEV").alias("m"), is_number("v").alias("n")).collect()
+    assert [(r["m"], r["n"]) for r in out] == [(True, True), (False, False), (False, False)]
+
+
+def test_recode_rules_first_match_wins(spark):
+    from harmonia.functions.expressions import recode_rules
+
+    rules = [("regex", "^BEV", "BEV"), ("exact", "FCEV", "FCEV"), ("regex", "HEV", "Hybrid Liquids")]
+    df = spark.createDataFrame([("BEV300",), ("FCEV",), ("SplitHEV",), ("CNG",), (None,)], "p string")
+    assert [r["t"] for r in df.select(recode_rules("p", rules).alias("t")).collect()] == [
+        "BEV", "FCEV", "Hybrid Liquids", None, None]
+
+
+def test_left_join_suffixes_and_duplicates(spark):
+    from harmonia.operators.relational import left_join
+
+    left = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    right = spark.createDataFrame([("a", 10), ("a", 11)], "k string, v int")
+    out = sorted(tuple(r) for r in left_join(left, right, ["k"]).collect())
+    assert out == [("a", 1, 10), ("a", 1, 11), ("b", 2, None)]
+    assert left_join(left, right, ["k"]).columns == ["k", "v.x", "v.y"]
+
+
+def test_aggregate_to_parent(spark):
+    from harmonia.operators.relational import aggregate_to_parent
+
+    df = spark.createDataFrame([("Compact Car", 1.0), ("Midsize Car", 3.0), ("Large Car", 5.0)], "size_class string, v double")
+    hier = spark.createDataFrame([("Compact Car", "Car"), ("Midsize Car", "Car"), ("Large Car", "Large Car and Truck")],
+                                 "size_class string, parent string")
+    out = {r["parent"]: r["v"] for r in aggregate_to_parent(df, hier, ["size_class"], "parent", [], ["v"]).collect()}
+    assert out == {"Car": 2.0, "Large Car and Truck": 5.0}
+
+
+def test_year_text_round_trip(spark):
+    from harmonia.functions.expressions import year_from_text, year_text
+
+    df = spark.createDataFrame([(2025,), (None,)], "y int")
+    texts = df.select(year_text("y").alias("t"))
+    assert [r["t"] for r in texts.collect()] == ["2025", None]
+    words = spark.createDataFrame([("2025",), ("linear",)], "t string")
+    assert [r["y"] for r in words.select(year_from_text("t").alias("y")).collect()] == [2025, None]
