@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each deterministic job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each deterministic job returns.
 
 Each constant is a complete query over views named after the input tables
 (``sim_vehicles``, ``target_vehicles``, ...).  They are written from the job

@@ -1,11 +1,11 @@
-"""Every deterministic job equals its reference SQL statement on the same tables."""
+"""Every deterministic job equals its expected-result SQL statement on the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from harmonia import jobs
-from harmonia.plans import reference_sql as R
+from harmonia.plans import expected_sql as R
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views
 
@@ -58,7 +58,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, small_dir, name):
+def test_job_matches_expected_sql(spark, small_dir, name):
     df = getattr(jobs, name)(spark, small_dir)
     con = duck_views(small_dir)
     duck = con.execute(CASES[name])
