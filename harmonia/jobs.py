@@ -8,6 +8,8 @@ this module only wires inputs to plans.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from harmonia.functions.vocab import DEFAULT_PRESET, VehiclePreset
@@ -332,27 +334,37 @@ def control_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- publishing -------------------------------------------------------------------
 
+def published_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Default output folder of a publishing job: one per job and input folder.
+
+    Re-running a job on the same inputs overwrites the same folder; jobs run
+    on other inputs publish elsewhere, so their results never replace each other.
+    """
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return work_path(spark, "published", name, digest)
+
+
 def assumptions_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Publish the harmonized assumptions table and return it as written.
 
-    Writes annotated CSV to ``out_path`` (default: ``published/assumptions_table``
-    under the shared working folder), overwriting the previous output.
+    Writes annotated CSV to ``out_path`` (default: :func:`published_path`),
+    overwriting the previous output.
     """
     p = Pipeline(spark, data_dir)
-    path = out_path or work_path(spark, "published", "assumptions_table")
+    path = out_path or published_path(spark, "assumptions_table", data_dir)
     publish.publish_assumptions_table(harmonize.assumptions_table(p.t.base_assumptions, p.wide), path)
     return publish.read_assumptions_table(spark, path)
 
 
 def control_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Publish the scenario control table (rules plus new factors) and return it as written."""
-    path = out_path or work_path(spark, "published", "control_table")
+    path = out_path or published_path(spark, "control_table", data_dir)
     publish.publish_control_table(Pipeline(spark, data_dir).control, path)
     return publish.read_control_table(spark, path)
 
 
 def write_annotated_rules(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Publish the control table and count its rendered data lines as written."""
-    path = out_path or work_path(spark, "published", "control_table_lines")
+    path = out_path or published_path(spark, "control_table_lines", data_dir)
     publish.publish_control_table(Pipeline(spark, data_dir).control, path)
     return publish.control_lines(spark, path)
