@@ -27,13 +27,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], right_keys: Sequence[str] | None = None) -> Column:
-    """Join condition where each key compares with ``<=>`` (null equals null)."""
-    right_keys = list(right_keys or keys)
-    conds = [left[lk].eqNullSafe(right[rk]) for lk, rk in zip(keys, right_keys)]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def _q(name: str) -> Column:
     """A column reference that takes the name literally, dots and spaces included."""
     return F.col(f"`{name}`")
@@ -203,3 +196,13 @@ def aggregate_to_parent(
     looked = strict_lookup(df, hierarchy.select(*on, parent), on, [parent], what="parent")
     alias = parent_alias or parent
     return looked.groupBy(*keys, F.col(parent).alias(alias)).agg(*[strict_mean(m, m) for m in measures])
+
+
+def group_mean(df: DataFrame, keys: Sequence[str], measures: Sequence[str], skip_nulls: bool = False) -> DataFrame:
+    """Unweighted mean of each measure per group.
+
+    By default one null input makes the group's mean null; with
+    ``skip_nulls`` nulls are left out (null only when all are null).
+    """
+    aggs = [F.avg(m).alias(m) if skip_nulls else strict_mean(m, m) for m in measures]
+    return df.groupBy(*keys).agg(*aggs)

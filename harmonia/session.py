@@ -8,7 +8,6 @@ tests) does :func:`shared_dir` create a fresh folder and register it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,24 +74,6 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     )
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_fs_path(path)) or ".", exist_ok=True)
-
-
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialize a small intermediate once and cut its lineage.
 

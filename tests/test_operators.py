@@ -326,3 +326,11 @@ def test_year_text_round_trip(spark):
     assert [r["t"] for r in texts.collect()] == ["2025", None]
     words = spark.createDataFrame([("2025",), ("linear",)], "t string")
     assert [r["y"] for r in words.select(year_from_text("t").alias("y")).collect()] == [2025, None]
+
+
+def test_group_mean_null_modes(spark):
+    from harmonia.operators.relational import group_mean
+
+    df = spark.createDataFrame([("g", 1.0), ("g", None), ("g", 3.0)], "k string, v double")
+    assert group_mean(df, ["k"], ["v"]).first()["v"] is None
+    assert group_mean(df, ["k"], ["v"], skip_nulls=True).first()["v"] == 2.0
