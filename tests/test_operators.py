@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -334,3 +336,60 @@ def test_group_mean_null_modes(spark):
     df = spark.createDataFrame([("g", 1.0), ("g", None), ("g", 3.0)], "k string, v double")
     assert group_mean(df, ["k"], ["v"]).first()["v"] is None
     assert group_mean(df, ["k"], ["v"], skip_nulls=True).first()["v"] == 2.0
+
+
+def test_override_value_keeps_null(spark):
+    df = spark.createDataFrame([("SplitHEV",), ("BEV200",), (None,)], "p string")
+    cond = F.col("p") == F.lit("SplitHEV")
+    out = [r["t"] for r in df.select(X.override_value(cond, F.lit("Hybrid Liquids"), F.col("p")).alias("t")).collect()]
+    assert out == ["Hybrid Liquids", "BEV200", None]
+
+
+def factor_rows(spark):
+    return spark.createDataFrame(
+        [(2023, "trn_pass_road_LDV_4W", "Car", "BEV", "input.cost", 0.9, 1.1),
+         (2030, "trn_pass_road_LDV_4W", "Car", "BEV", "coefficient", 1.0, None),
+         (2025, "trn_pass_road_LDV_4W", "Car", "BEV", "input.cost", 0.95, 1.05),
+         (2025, "trn_pass_road_LDV_4W", "Car", "BEV", "coefficient", 0.97, 1.02)],
+        "year int, supplysector string, subsector string, technology string, variable string, "
+        "factor_advanced double, factor_conservative double",
+    )
+
+
+def test_control_table_appends_without_merging(spark):
+    rules = spark.createDataFrame(
+        [("HiTech", "trn_pass_road_LDV_4W", "Car", "BEV", "input.cost", "2025", 0.5, None)],
+        "scenario string, supplysector string, subsector string, technology string, variable string, "
+        "value string, adj_factor double, rule_number int",
+    )
+    out = scenarios.control_table(factor_rows(spark), rules).drop("__order").collect()
+    assert len(out) == 1 + 2 * 3
+    same = [r for r in out if (r["scenario"], r["variable"], r["value"]) == ("HiTech", "input.cost", "2025")]
+    assert sorted(r["adj_factor"] for r in same) == [0.5, 0.95]
+    assert all(r["value"] != "2023" for r in out)
+
+
+def test_published_control_table_order(spark, tmp_path):
+    from harmonia.plans import publish
+
+    rules = spark.createDataFrame(
+        [("MidTech", "x", "Car", "NG", "share.weight", "0.5", None, None),
+         ("AAA", "x", "Car", "NG", "share.weight", "0.7", None, 4)],
+        "scenario string, supplysector string, subsector string, technology string, variable string, "
+        "value string, adj_factor double, rule_number int",
+    )
+    path = str(tmp_path / "rules")
+    publish.publish_control_table(scenarios.control_table(factor_rows(spark), rules), path)
+    files = sorted(p for p in os.listdir(path) if p.startswith("part-"))
+    with open(os.path.join(path, files[0])) as fh:
+        lines = [line.rstrip("\n") for line in fh][8:]
+    assert lines == [
+        "MidTech,x,Car,NG,share.weight,0.5,NA,NA",
+        "AAA,x,Car,NG,share.weight,0.7,NA,4",
+        "HiTech,trn_pass_road_LDV_4W,Car,BEV,input.cost,2025,0.95,NA",
+        "HiTech,trn_pass_road_LDV_4W,Car,BEV,coefficient,2025,0.97,NA",
+        "HiTech,trn_pass_road_LDV_4W,Car,BEV,coefficient,2030,1,NA",
+        "IRA,trn_pass_road_LDV_4W,Car,BEV,input.cost,2025,1.05,NA",
+        "IRA,trn_pass_road_LDV_4W,Car,BEV,coefficient,2025,1.02,NA",
+        "IRA,trn_pass_road_LDV_4W,Car,BEV,coefficient,2030,NA,NA",
+    ]
