@@ -239,10 +239,6 @@ def anchor_gaps(series: DataFrame, ratios: DataFrame, preset: VehiclePreset = DE
     )
 
 
-SPLICE_COLUMNS = ["year", "ucd_region", "ucd_sector", "mode", "size_class", "ucd_technology", "ucd_fuel", "variable",
-                  "value", "unit"]
-
-
 def splice_series(
     series: DataFrame, paired: DataFrame, ratios: DataFrame, preset: VehiclePreset = DEFAULT_PRESET
 ) -> DataFrame:
@@ -296,8 +292,8 @@ def assumptions_table(base: DataFrame, wide: DataFrame) -> DataFrame:
 
 
 def base_rows_kept(base: DataFrame, wide: DataFrame) -> DataFrame:
-    """Base rows the update leaves untouched (repeats kept)."""
-    return anti_join_keys(base, wide, BASE_KEYS)
+    """Base rows the update leaves untouched (repeats kept); the base table is not shuffled."""
+    return anti_join_keys(base, broadcast_if_small(wide.select(*BASE_KEYS)), BASE_KEYS)
 
 
 def replaced_base_rows(base: DataFrame, wide: DataFrame) -> DataFrame:
@@ -349,7 +345,7 @@ def trend_panels(spliced: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) ->
     A line holds one point per grid year and series, so its length is bounded
     by the grid, whatever the data volume.
     """
-    kept = spliced.where(~X.in_set("size_class", [preset.truck_class]) | F.col("size_class").isNull())
+    kept = spliced.where(~X.in_set("size_class", [preset.truck_class]))
     return kept.groupBy("variable", "ucd_technology", "size_class").agg(
         F.array_sort(F.collect_list(F.struct(F.col("year").cast("int").alias("year"),
                                              F.col("value").cast("double").alias("value")))).alias("points")
