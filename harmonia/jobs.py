@@ -368,3 +368,8 @@ def write_annotated_rules(spark: SparkSession, data_dir: str, out_path: str | No
     path = out_path or published_path(spark, "control_table_lines", data_dir)
     publish.publish_control_table(Pipeline(spark, data_dir).control, path)
     return publish.control_lines(spark, path)
+
+
+def late_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per study exported more than 20 days after the study's first export."""
+    return checks.late_exports(Tables(spark, data_dir).sim_vehicles)

@@ -281,3 +281,23 @@ def control_rule_conflicts(control: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("adj_factor").alias("n_factors"))
         .where(F.col("n_rows") >= 2)
     )
+
+
+def late_exports(sim: DataFrame, lag_days: int = 20) -> DataFrame:
+    """Per study: runs, first export, runs exported more than ``lag_days`` after it, and the largest delay.
+
+    Sizes the late data the streaming series job has to absorb.  The first
+    export per study comes from a partial aggregation and is broadcast back
+    after a size check, so a study holding most of the runs never lands in a
+    single task.
+    """
+    firsts = broadcast_if_small(sim.groupBy("study").agg(F.min("exported_at").alias("first_export")))
+    runs = sim.select("study", "exported_at").join(firsts, "study")
+    late = F.col("exported_at") > F.col("first_export") + F.expr(f"INTERVAL {int(lag_days)} DAYS")
+    delay_days = (F.unix_micros("exported_at") - F.unix_micros("first_export")) / F.lit(86_400_000_000.0)
+    return runs.groupBy("study").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("first_export").alias("first_export"),
+        F.count(F.when(late, F.lit(1))).alias("n_late"),
+        F.max(delay_days).alias("max_delay_days"),
+    )

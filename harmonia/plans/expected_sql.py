@@ -446,3 +446,10 @@ WRITE_ANNOTATED_RULES = _with(*CONTROL) + f"""SELECT line, count(*) AS copies FR
                    {_double_field('adj_factor')}, coalesce(CAST(rule_number AS VARCHAR), 'NA')) AS line
   FROM control)
 GROUP BY line"""
+
+LATE_EXPORTS = """WITH f AS (SELECT study, min(exported_at) AS first_export FROM sim_vehicles GROUP BY study)
+SELECT s.study, count(*) AS n_rows, min(f.first_export) AS first_export,
+       count(*) FILTER (WHERE s.exported_at > f.first_export + INTERVAL 20 DAY) AS n_late,
+       max((epoch_us(s.exported_at) - epoch_us(f.first_export)) / 86400000000.0) AS max_delay_days
+FROM sim_vehicles s JOIN f ON s.study = f.study
+GROUP BY s.study"""

@@ -54,6 +54,7 @@ CASES = {
     "interpolate_inner": R.INTERPOLATE_INNER,
     "fill_base_gaps": R.FILL_BASE_GAPS,
     "base_parent_means": R.BASE_PARENT_MEANS,
+    "late_exports": R.LATE_EXPORTS,
 }
 
 
