@@ -25,7 +25,8 @@ from harmonia.functions.vocab import DEFAULT_PRESET, VehiclePreset
 from harmonia.operators.reshape import pivot_longer
 from harmonia.operators.series import fill_grid
 from harmonia.plans import harmonize
-from harmonia.sources.tables import SCHEMAS
+from harmonia.plans.crosswalk import build_crosswalk
+from harmonia.sources.tables import SCHEMAS, load_table
 
 CELL_KEYS = [*harmonize.PROGRESS_SERIES_KEYS[:-1], "year"]
 MEASURES = ["purchase", "other", "intensity"]
@@ -86,6 +87,22 @@ def start_series_stream(
     return writer.start()
 
 
+def start_from_tables(
+    spark: SparkSession,
+    data_dir: str,
+    source_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    preset: VehiclePreset = DEFAULT_PRESET,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the stream with the static crosswalk and price index read from ``data_dir``."""
+    xwalk = build_crosswalk(load_table(spark, data_dir, "detail_map"), load_table(spark, data_dir, "passenger_tech_map"))
+    price_index = load_table(spark, data_dir, "price_index")
+    return start_series_stream(spark, source_path, xwalk, price_index, output_path, checkpoint_path, preset,
+                               available_now)
+
+
 def read_series(spark: SparkSession, output_path: str) -> DataFrame:
     """The series table as last published by the stream."""
     return spark.read.parquet(output_path)
