@@ -41,3 +41,17 @@ def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
+
+
+@pytest.fixture
+def scratch(spark):
+    """A new folder under the session's shared working folder, as a local path."""
+    from harmonia.session import fresh_work_path
+
+    def make(name: str = "scratch") -> str:
+        path = fresh_work_path(spark, "tests", name)
+        local = path[len("file:"):] if path.startswith("file:") else path
+        os.makedirs(local, exist_ok=True)
+        return local
+
+    return make

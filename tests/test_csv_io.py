@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,10 +23,6 @@ ODD_RULES = [
 ]
 
 
-def scratch() -> str:
-    return tempfile.mkdtemp(prefix="harmonia-test-")
-
-
 def test_rendered_line_format(spark):
     df = spark.createDataFrame(ODD_RULES[:1], RULES_SCHEMA)
     line = df.select(csvio.render_line(df).alias("l")).first()["l"]
@@ -43,7 +38,7 @@ def test_rendered_text_quoting(spark):
     ]
 
 
-def test_annotated_round_trip_over_several_files(spark):
+def test_annotated_round_trip_over_several_files(spark, scratch):
     df = spark.createDataFrame(ODD_RULES, RULES_SCHEMA).repartition(3)
     path = os.path.join(scratch(), "rules")
     preamble = csvio.preamble_lines({"File": "rules.csv", "Column types": "ccccccni"}, 7)
@@ -60,7 +55,7 @@ def test_annotated_round_trip_over_several_files(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(ODD_RULES, key=repr)
 
 
-def test_annotated_overwrite_is_idempotent(spark):
+def test_annotated_overwrite_is_idempotent(spark, scratch):
     df = spark.createDataFrame(ODD_RULES, RULES_SCHEMA)
     path = os.path.join(scratch(), "rules")
     for _ in range(2):
@@ -68,7 +63,7 @@ def test_annotated_overwrite_is_idempotent(spark):
     assert readers.read_annotated_rules(spark, path).count() == len(ODD_RULES)
 
 
-def test_preamble_skipped_by_count_not_content(spark):
+def test_preamble_skipped_by_count_not_content(spark, scratch):
     path = os.path.join(scratch(), "plain.csv")
     with open(path, "w") as fh:
         fh.write("meta one\nmeta two\na,b\n1,x\n2,NA\n")
@@ -76,7 +71,7 @@ def test_preamble_skipped_by_count_not_content(spark):
     assert sorted(map(tuple, df.collect()), key=repr) == [(1, "x"), (2, None)]
 
 
-def test_read_csv_skips_blank_lines_and_keeps_blanks_in_text(spark):
+def test_read_csv_skips_blank_lines_and_keeps_blanks_in_text(spark, scratch):
     path = os.path.join(scratch(), "target.csv")
     with open(path, "w") as fh:
         fh.write("scenario,year,label,value\nMid,2025,Light duty ,1.5\n\nAdvanced,2030, Compact,\n\n")
@@ -85,7 +80,7 @@ def test_read_csv_skips_blank_lines_and_keeps_blanks_in_text(spark):
     assert rows == [("Advanced", 2030, " Compact", None), ("Mid", 2025, "Light duty ", 1.5)]
 
 
-def test_read_columns_by_verbose_header(spark):
+def test_read_columns_by_verbose_header(spark, scratch):
     path = os.path.join(scratch(), "export.csv")
     headers = [h for h, _, _ in readers.SIM_EXPORT_COLUMNS]
     quoted = ",".join(f'"{h}"' if "," in h else h for h in ["Extra: {x}", *reversed(headers)])
@@ -96,7 +91,7 @@ def test_read_columns_by_verbose_header(spark):
     assert tuple(row) == (2023, "Compact", "BEV200", "Low", "Base", 1400.0, 30000.0, 31.2, 210.5)
 
 
-def test_base_annotated_reads_year_headers(spark):
+def test_base_annotated_reads_year_headers(spark, scratch):
     path = os.path.join(scratch(), "base.csv")
     keys = "ucd_region,ucd_sector,mode,size_class,ucd_technology,ucd_fuel,variable,unit"
     years = ",".join(str(y) for y in range(2005, 2101, 5))

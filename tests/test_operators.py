@@ -369,7 +369,7 @@ def test_control_table_appends_without_merging(spark):
     assert all(r["value"] != "2023" for r in out)
 
 
-def test_published_control_table_order(spark, tmp_path):
+def test_published_control_table_order(spark, scratch):
     from harmonia.plans import publish
 
     rules = spark.createDataFrame(
@@ -378,7 +378,7 @@ def test_published_control_table_order(spark, tmp_path):
         "scenario string, supplysector string, subsector string, technology string, variable string, "
         "value string, adj_factor double, rule_number int",
     )
-    path = str(tmp_path / "rules")
+    path = os.path.join(scratch(), "rules")
     publish.publish_control_table(scenarios.control_table(factor_rows(spark), rules), path)
     files = sorted(p for p in os.listdir(path) if p.startswith("part-"))
     with open(os.path.join(path, files[0])) as fh:
