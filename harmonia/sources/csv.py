@@ -6,9 +6,10 @@
   may contain commas; only the header line is read on the driver, and the
   CSV reader prunes the other columns.
 * :func:`read_annotated_csv` skips a metadata preamble by line count, per
-  file, without a shuffle: line numbers come from the scan itself, and only
-  one row per file travels through an aggregate.  Rows are then parsed on the
-  JVM with ``from_csv``.
+  file, without shuffling the data: line numbers come from the scan itself,
+  and only one row per file travels through an aggregate.  The header is read
+  from the first lines of one file and checked against every other file in
+  the same pass that parses the rows on the JVM with ``from_csv``.
 * :func:`write_annotated_csv` renders rows to text lines with native
   expressions and writes each output file as preamble, header, rows.
 """
@@ -123,6 +124,20 @@ def annotated_data_lines(spark: SparkSession, path: str, skip_lines: int) -> Dat
     return data_lines(locate_lines(spark, path), skip_lines)
 
 
+def first_header_line(spark: SparkSession, path: str, skip_lines: int) -> str | None:
+    """The header line of the first non-empty file under ``path``, read without scanning the rest.
+
+    Files are tried in name order and only their first ``skip_lines + 1``
+    lines are read (the limit stops each scan early); empty part files are
+    skipped.  Returns None when no file holds a header.
+    """
+    for name in sorted(spark.read.text(path).inputFiles()):
+        head = spark.read.text(name).limit(skip_lines + 1).collect()
+        if len(head) > skip_lines:
+            return head[skip_lines]["value"]
+    return None
+
+
 def _split_header(line: str) -> list[str]:
     return next(csv.reader(io.StringIO(line)))
 
@@ -142,16 +157,19 @@ def read_annotated_csv(
     header names to output names.  Returns columns in header order.
     """
     rename = dict(rename or {})
-    located = locate_lines(spark, path)
-    header_lines = [r["value"] for r in located.where(F.col("__pos") == skip_lines).select("value").distinct().collect()]
-    if not header_lines:
+    header = first_header_line(spark, path, skip_lines)
+    if header is None:
         schema = _typed_schema(list(types), types)
         empty = spark.createDataFrame([], schema)
         return empty.select(*[F.col(f"`{c}`").alias(rename.get(c, c)) for c in types])
-    headers = {tuple(_split_header(h)) for h in header_lines}
-    if len(headers) != 1:
-        raise ValueError(f"files under {path} disagree on their header: {sorted(headers)}")
-    names = list(headers.pop())
+    located = locate_lines(spark, path)
+    # Every other file must carry the same header; checked in the same pass as the data.
+    at_header = F.coalesce(F.col("__pos") == F.lit(skip_lines), F.lit(False))
+    located = located.where(
+        F.when(at_header & (F.col("value") != F.lit(header)),
+               F.raise_error(F.concat(F.lit("header differs in "), F.col("__file")))).otherwise(F.lit(True))
+    )
+    names = _split_header(header)
     positional = T.StructType([T.StructField(f"c{i}", types.get(n, T.StringType()), True) for i, n in enumerate(names)])
     rows = data_lines(located, skip_lines)
     parsed = rows.select(

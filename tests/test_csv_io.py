@@ -106,3 +106,26 @@ def test_double_formatting(spark):
     df = spark.createDataFrame([(1.0,), (0.958,), (1e-05,), (-2.5,), (None,), (1234567.0,)], "x double")
     out = [r["s"] for r in df.select(csvio.format_double(F.col("x")).alias("s")).collect()]
     assert out == ["1", "0.958", "0.00001", "-2.5", "NA", "1234567"]
+
+
+def test_files_with_different_headers_fail(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    folder = scratch("headers")
+    with open(os.path.join(folder, "part-0.csv"), "w") as fh:
+        fh.write("# meta\na,b\n1,x\n")
+    with open(os.path.join(folder, "part-1.csv"), "w") as fh:
+        fh.write("# meta\nb,a\n2,y\n")
+    with pytest.raises(PySparkException, match="header differs"):
+        csvio.read_annotated_csv(spark, folder, 1, {"a": T.IntegerType()}).collect()
+
+
+def test_same_headers_over_files_read(spark, scratch):
+    folder = scratch("headers_ok")
+    for i in range(3):
+        with open(os.path.join(folder, f"part-{i}.csv"), "w") as fh:
+            fh.write(f"# meta {i}\n# more\na,b\n{i},x\n{i},NA\n")
+    df = csvio.read_annotated_csv(spark, folder, 2, {"a": T.IntegerType()})
+    assert sorted(map(tuple, df.collect()), key=repr) == sorted(
+        [(i, v) for i in range(3) for v in ("x", None)], key=repr)
