@@ -5,9 +5,10 @@
     python -m harmonia build_series --data /data/vehicles --out /data/out/series --format parquet
 
 Publishing jobs (``assumptions_table``, ``control_table``, ``write_annotated_rules``)
-write their annotated CSV themselves; ``--out`` then names that folder.  Other
-jobs are written to ``--out`` in the chosen format, or summarized when no
-output is given.
+publish a new annotated CSV version themselves; ``--out`` then names the root
+folder of the versions.  Other jobs are written to the new folder ``--out`` in
+the chosen format (an existing folder is an error), or shown when no output is
+given.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
         df = fn(spark, args.data, args.out) if args.out else fn(spark, args.data)
         print(f"published {df.count()} rows")
     elif args.out:
-        fn(spark, args.data).write.mode("overwrite").format(args.format).option("header", "true").save(args.out)
+        fn(spark, args.data).write.format(args.format).option("header", "true").save(args.out)
         print(f"wrote {args.out}")
     else:
         df = fn(spark, args.data)

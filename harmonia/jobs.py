@@ -342,8 +342,8 @@ def control_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_path(spark: SparkSession, name: str, data_dir: str) -> str:
     """Default output folder of a publishing job: one per job and input folder.
 
-    Re-running a job on the same inputs overwrites the same folder; jobs run
-    on other inputs publish elsewhere, so their results never replace each other.
+    Re-running a job on the same inputs adds a version to the same folder; jobs
+    run on other inputs publish elsewhere, so their results never mix.
     """
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
     return work_path(spark, "published", name, digest)
@@ -352,24 +352,24 @@ def published_path(spark: SparkSession, name: str, data_dir: str) -> str:
 def assumptions_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Publish the harmonized assumptions table and return it as written.
 
-    Writes annotated CSV to ``out_path`` (default: :func:`published_path`),
-    overwriting the previous output.
+    Publishes a new annotated CSV version under ``out_path`` (default:
+    :func:`published_path`); earlier versions stay, readers take the newest.
     """
     p = Pipeline(spark, data_dir)
-    path = out_path or published_path(spark, "assumptions_table", data_dir)
-    publish.publish_assumptions_table(harmonize.assumptions_table(p.t.base_assumptions, p.wide), path)
-    return publish.read_assumptions_table(spark, path)
+    root = out_path or published_path(spark, "assumptions_table", data_dir)
+    version = publish.publish_assumptions_table(harmonize.assumptions_table(p.t.base_assumptions, p.wide), root)
+    return publish.read_assumptions_table(spark, version)
 
 
 def control_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Publish the scenario control table (rules plus new factors) and return it as written."""
-    path = out_path or published_path(spark, "control_table", data_dir)
-    publish.publish_control_table(Pipeline(spark, data_dir).control, path)
-    return publish.read_control_table(spark, path)
+    root = out_path or published_path(spark, "control_table", data_dir)
+    version = publish.publish_control_table(Pipeline(spark, data_dir).control, root)
+    return publish.read_control_table(spark, version)
 
 
 def write_annotated_rules(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Publish the control table and count its rendered data lines as written."""
-    path = out_path or published_path(spark, "control_table_lines", data_dir)
-    publish.publish_control_table(Pipeline(spark, data_dir).control, path)
-    return publish.control_lines(spark, path)
+    root = out_path or published_path(spark, "control_table_lines", data_dir)
+    version = publish.publish_control_table(Pipeline(spark, data_dir).control, root)
+    return publish.control_lines(spark, version)

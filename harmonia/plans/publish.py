@@ -1,10 +1,10 @@
 """Published outputs: the assumptions table and the scenario control table as annotated CSV.
 
 Both are written with a seven-line ``#`` preamble, a header and rows (null as
-``NA``), overwriting the previous output, so re-running a job on the same
-inputs republishes the same files.  Spark's overwrite deletes the old folder
-and commits new files only when the whole write succeeds, so a failing job
-publishes nothing.  Each publisher returns the table read back from disk.
+``NA``).  Each run publishes a new committed version under the output root
+(:mod:`harmonia.sources.versions`); readers take the newest one.  Re-running a
+job on the same inputs publishes the same files again, a failing job
+publishes nothing, and no earlier output is deleted.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harmonia.sources import csv as sink
+from harmonia.sources.versions import latest_version, new_version_path
 from harmonia.sources.tables import BASE_KEYS, GRID_YEARS, SCHEMAS, YEAR_COLUMNS
 
 PREAMBLE_LINES = 7
@@ -39,12 +40,13 @@ CONTROL_COLUMNS = ["scenario", "supplysector", "subsector", "technology", "varia
 ASSUMPTIONS_HEADER = [*BASE_KEYS, *[str(y) for y in GRID_YEARS]]
 
 
-def publish_assumptions_table(table: DataFrame, path: str) -> None:
-    """Write the upserted table as annotated CSV, one file per partition.
+def publish_assumptions_table(table: DataFrame, root: str) -> str:
+    """Publish the upserted table as a new annotated CSV version under ``root``; returns its folder.
 
     No sort: the upsert keeps base partitions in scan order ahead of the
     update partitions, and part files are numbered in partition order.
     """
+    path = new_version_path(root)
     sink.write_annotated_csv(
         table,
         path,
@@ -52,6 +54,7 @@ def publish_assumptions_table(table: DataFrame, path: str) -> None:
         header=ASSUMPTIONS_HEADER,
         columns=[*BASE_KEYS, *YEAR_COLUMNS],
     )
+    return path
 
 
 def read_assumptions_table(spark: SparkSession, path: str, skip_lines: int = PREAMBLE_LINES) -> DataFrame:
@@ -62,12 +65,14 @@ def read_assumptions_table(spark: SparkSession, path: str, skip_lines: int = PRE
     return df.select(*[F.col(c) for c in SCHEMAS["base_assumptions"].names])
 
 
-def publish_control_table(control: DataFrame, path: str) -> None:
-    """Write existing rules first, then new rows by scenario, year, subsector, technology, variable.
+def publish_control_table(control: DataFrame, root: str) -> str:
+    """Publish a new version under ``root``: existing rules first, then new rows by scenario,
+    year, subsector, technology and variable.  Returns the version folder.
 
     The control table is bounded by the rule set and the factor categories,
     so it is written as one file.
     """
+    path = new_version_path(root)
     ordered = control.select(
         *CONTROL_COLUMNS,
         *[F.col(f"__order.{f}").alias(f"__o_{f}")
@@ -82,6 +87,7 @@ def publish_control_table(control: DataFrame, path: str) -> None:
         order_by=[c for c in ordered.columns if c.startswith("__o_")],
         single_file=True,
     )
+    return path
 
 
 def read_control_table(spark: SparkSession, path: str, skip_lines: int = PREAMBLE_LINES) -> DataFrame:
@@ -96,3 +102,13 @@ def control_lines(spark: SparkSession, path: str, skip_lines: int = PREAMBLE_LIN
     """Distinct rendered data lines of a published control table and how often each occurs."""
     lines = sink.annotated_data_lines(spark, path, skip_lines)
     return lines.groupBy(F.col("value").alias("line")).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def read_latest_assumptions_table(spark: SparkSession, root: str) -> DataFrame:
+    """The newest published assumptions table under ``root``."""
+    return read_assumptions_table(spark, latest_version(spark, root))
+
+
+def read_latest_control_table(spark: SparkSession, root: str) -> DataFrame:
+    """The newest published control table under ``root``."""
+    return read_control_table(spark, latest_version(spark, root))

@@ -265,13 +265,14 @@ def write_annotated_csv(
     single_file: bool = False,
     null_text: str = NA,
 ) -> None:
-    """Overwrite ``path`` with files of preamble lines, a header line and rendered rows.
+    """Write a new folder ``path`` of files made of preamble lines, a header line and rendered rows.
 
     Every output file carries the preamble and header, so the folder reads
     back with :func:`read_annotated_csv`.  ``columns`` are the rendered
     fields (default: all).  With ``order_by`` (column names) rows are range
     partitioned and sorted, so file name order is row order; ``single_file``
-    is for outputs whose size is bounded.
+    is for outputs whose size is bounded.  An existing ``path`` is an error:
+    nothing is ever overwritten (see :mod:`harmonia.sources.versions`).
     """
     columns = list(columns or df.columns)
     names = list(header or columns)
@@ -285,13 +286,13 @@ def write_annotated_csv(
 
 
 def write_framed_lines(lines: DataFrame, path: str, head: Sequence[str]) -> None:
-    """Overwrite ``path`` with text files that each start with ``head`` and go on with ``lines``.
+    """Write text files to the new folder ``path``, each starting with ``head`` and going on with ``lines``.
 
     ``lines`` has one string column, ``value``.  Row order within a
     partition is kept; empty partitions write no file.
     """
     framed = lines.mapInArrow(_prepend(list(head)), "value string")
-    framed.write.mode("overwrite").text(path)
+    framed.write.text(path)
 
 
 def preamble_lines(meta: Mapping[str, str], width: int = 7) -> list[str]:

@@ -9,9 +9,10 @@ the number of runs; no watermark is set, so late runs are never dropped.
 
 Every micro-batch republishes the full series table from the complete cell
 aggregate: strict means, grid completion and interpolation exactly as the
-batch job does.  The publish step overwrites its output, so replaying a batch
-after a restart from the checkpoint writes the same table again: rows are
-neither lost nor counted twice.
+batch job does.  Each publish is a new committed version folder under the
+output root and readers take the newest, so replaying a batch after a restart
+from the checkpoint publishes the same table again: rows are neither lost nor
+counted twice, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from harmonia.operators.series import fill_grid
 from harmonia.plans import harmonize
 from harmonia.plans.crosswalk import build_crosswalk
 from harmonia.sources.tables import SCHEMAS, load_table
+from harmonia.sources.versions import latest_version, new_version_path
 
 CELL_KEYS = [*harmonize.PROGRESS_SERIES_KEYS[:-1], "year"]
 MEASURES = ["purchase", "other", "intensity"]
@@ -76,7 +78,7 @@ def start_series_stream(
     sums = cell_sums(harmonize.series_measures(prepared, preset))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        series_from_sums(batch, preset).write.mode("overwrite").parquet(output_path)
+        series_from_sums(batch, preset).write.parquet(new_version_path(output_path, f"batch{batch_id:012d}"))
 
     writer = (
         sums.writeStream.outputMode("complete")
@@ -105,4 +107,4 @@ def start_from_tables(
 
 def read_series(spark: SparkSession, output_path: str) -> DataFrame:
     """The series table as last published by the stream."""
-    return spark.read.parquet(output_path)
+    return spark.read.parquet(latest_version(spark, output_path))

@@ -55,14 +55,38 @@ def test_annotated_round_trip_over_several_files(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(ODD_RULES, key=repr)
 
 
-def test_annotated_overwrite_is_idempotent(spark, scratch):
+def test_existing_output_is_never_replaced(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
     df = spark.createDataFrame(ODD_RULES, RULES_SCHEMA)
     path = os.path.join(scratch(), "rules")
-    for _ in range(2):
+    csvio.write_annotated_csv(df, path, csvio.preamble_lines({"File": "rules.csv"}, 7))
+    with pytest.raises(PySparkException):
         csvio.write_annotated_csv(df, path, csvio.preamble_lines({"File": "rules.csv"}, 7))
     assert readers.read_annotated_rules(spark, path).count() == len(ODD_RULES)
 
 
+def test_republishing_adds_an_identical_version(spark, scratch):
+    from harmonia.plans import publish, scenarios
+    from harmonia.sources.versions import committed_versions, latest_version
+
+    rules = spark.createDataFrame(ODD_RULES, RULES_SCHEMA)
+    factors = spark.createDataFrame(
+        [(2025, "trn_pass_road_LDV_4W", "Car", "BEV", "input.cost", 0.95, 1.05)],
+        "year int, supplysector string, subsector string, technology string, variable string, "
+        "factor_advanced double, factor_conservative double",
+    )
+    root = scratch("published")
+    first = publish.publish_control_table(scenarios.control_table(factors, rules), root)
+    second = publish.publish_control_table(scenarios.control_table(factors, rules), root)
+    assert committed_versions(spark, root) == [first, second]
+    assert latest_version(spark, root) == second
+    rows = lambda path: sorted(map(tuple, publish.read_control_table(spark, path).collect()), key=repr)
+    assert rows(first) == rows(second)
+    assert len(rows(second)) == len(ODD_RULES) + 2
+
+
 def test_preamble_skipped_by_count_not_content(spark, scratch):
     path = os.path.join(scratch(), "plain.csv")
     with open(path, "w") as fh:

@@ -378,8 +378,7 @@ def test_published_control_table_order(spark, scratch):
         "scenario string, supplysector string, subsector string, technology string, variable string, "
         "value string, adj_factor double, rule_number int",
     )
-    path = os.path.join(scratch(), "rules")
-    publish.publish_control_table(scenarios.control_table(factor_rows(spark), rules), path)
+    path = publish.publish_control_table(scenarios.control_table(factor_rows(spark), rules), scratch())
     files = sorted(p for p in os.listdir(path) if p.startswith("part-"))
     with open(os.path.join(path, files[0])) as fh:
         lines = [line.rstrip("\n") for line in fh][8:]
