@@ -7,6 +7,7 @@ rules: an unmapped label becomes null, division by zero gives null.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
@@ -105,19 +106,29 @@ def year_text(year: Column | str) -> Column:
     return _col(year).cast("int").cast("string")
 
 
+# Index values already fetched, per index frame, so one job serves every conversion of a run.
+_INDEX_CACHE: "weakref.WeakKeyDictionary[DataFrame, dict[int, float]]" = weakref.WeakKeyDictionary()
+
+
 def index_values(price_index: DataFrame, years: Sequence[int]) -> dict[int, float]:
     """Fetch the index values of a few named years.
 
     The index table holds one row per year, so this returns at most
-    ``len(years)`` rows to the driver.
+    ``len(years)`` rows to the driver.  Values are remembered per index frame.
     """
-    rows = price_index.where(F.col("year").isin(list(years))).select("year", "index_value").collect()
-    found: dict[int, float] = {}
-    for row in rows:
-        if row["year"] in found:
-            raise ValueError(f"price index holds year {row['year']} twice")
-        found[row["year"]] = row["index_value"]
-    return found
+    known = _INDEX_CACHE.setdefault(price_index, {})
+    missing = [y for y in years if y not in known]
+    if missing:
+        rows = price_index.where(F.col("year").isin(missing)).select("year", "index_value").collect()
+        seen: set[int] = set()
+        for row in rows:
+            if row["year"] in seen:
+                raise ValueError(f"price index holds year {row['year']} twice")
+            seen.add(row["year"])
+            known[row["year"]] = row["index_value"]
+        for year in missing:
+            known.setdefault(year, None)
+    return {y: known[y] for y in years if known.get(y) is not None}
 
 
 def deflator(price_index: DataFrame, to_year: int, from_year: int) -> Column:
@@ -134,12 +145,14 @@ def deflate_by_year(
 ) -> DataFrame:
     """Convert ``amount`` between per-row years through two joins with the index table.
 
-    The index has one row per year (a fixed, small dimension), so both lookups
-    are broadcast; an unknown year gives null.
+    The index has one row per year, so after a size check both lookups are
+    broadcast; an unknown year gives null.
     """
-    idx = price_index.select(F.col("year").alias("_iy"), F.col("index_value").alias("_iv"))
-    to_idx = F.broadcast(idx.select(F.col("_iy").alias("_to_y"), F.col("_iv").alias("_to_v")))
-    from_idx = F.broadcast(idx.select(F.col("_iy").alias("_from_y"), F.col("_iv").alias("_from_v")))
+    from harmonia.operators.relational import broadcast_if_small
+
+    idx = broadcast_if_small(price_index.select(F.col("year").alias("_iy"), F.col("index_value").alias("_iv")))
+    to_idx = idx.select(F.col("_iy").alias("_to_y"), F.col("_iv").alias("_to_v"))
+    from_idx = idx.select(F.col("_iy").alias("_from_y"), F.col("_iv").alias("_from_v"))
     return (
         df.withColumn("_to_key", _col(to_year))
         .withColumn("_from_key", _col(from_year))
