@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from harmonia.functions.vocab import DEFAULT_PRESET, VehiclePreset
+from harmonia.operators.relational import clone_category
 from harmonia.plans import checks, crosswalk, harmonize, publish, scenarios
 from harmonia.session import stage, work_path
 from harmonia.sources.tables import Tables
@@ -36,15 +37,22 @@ class Pipeline:
     def crosswalk(self) -> DataFrame:
         return self._get("crosswalk", lambda: crosswalk.build_crosswalk(self.t.detail_map, self.t.passenger_tech_map))
 
+    @property
+    def runs(self) -> DataFrame:
+        return self._get(
+            "runs", lambda: harmonize.select_runs(self.t.sim_vehicles, self.crosswalk, self.t.price_index, self.preset)
+        )
+
     @property
     def prepared(self) -> DataFrame:
         return self._get(
-            "prepared", lambda: harmonize.prepare_source(self.t.sim_vehicles, self.crosswalk, self.t.price_index, self.preset)
+            "prepared",
+            lambda: clone_category(self.runs, "size_class", self.preset.large_class, self.preset.truck_class),
         )
 
     @property
     def series(self) -> DataFrame:
-        return self._get("series", lambda: stage(harmonize.build_series(self.prepared, self.preset), "series"))
+        return self._get("series", lambda: stage(harmonize.build_series(self.runs, self.preset), "series"))
 
     @property
     def target(self) -> DataFrame:
@@ -121,7 +129,7 @@ def build_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def sim_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simulation series completed onto the grid without filling."""
     p = Pipeline(spark, data_dir)
-    return harmonize.series_grid(p.prepared, p.preset)
+    return harmonize.series_grid(p.runs, p.preset)
 
 
 def normalize_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +292,7 @@ def target_scenario_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known-year coverage of each simulation series."""
     p = Pipeline(spark, data_dir)
-    return checks.series_coverage(harmonize.series_grid(p.prepared, p.preset))
+    return checks.series_coverage(harmonize.series_grid(p.runs, p.preset))
 
 
 def hierarchy_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Stages, each a lazy DataFrame transformation:
 
-1. :func:`prepare_source` selects simulation runs, deflates prices and maps
-   powertrains and classes (one broadcast join with the crosswalk).
+1. :func:`select_runs` selects simulation runs, deflates prices and maps
+   powertrains and classes (one broadcast join with the crosswalk);
+   :func:`prepare_source` adds the light-truck copy of large cars.
 2. :func:`build_series` averages runs per series and year (map-side partial
    aggregation, so a configuration holding a large share of the rows costs
    one partial row per task), then completes and interpolates each series on
@@ -47,14 +48,15 @@ PROGRESS_SERIES_KEYS = ["progress", *SERIES_KEYS]
 PAIR_KEYS = ["size_class", "technology", "variable", "year"]
 
 
-def prepare_source(
+def select_runs(
     sim: DataFrame, crosswalk: DataFrame, price_index: DataFrame, preset: VehiclePreset = DEFAULT_PRESET
 ) -> DataFrame:
     """Selected simulation runs with 2005-dollar prices, technologies and size classes.
 
     Keeps runs of the preset's progress cases and performance category whose
-    powertrain is in the crosswalk (one row per matching crosswalk row), and
-    appends a light-truck copy of every large-car row.
+    powertrain is in the crosswalk (one row per matching crosswalk row).  No
+    light-truck copy yet: the series are averaged first and copied after,
+    which gives the same values with far fewer rows in the aggregation.
     """
     runs = sim.where(
         X.in_set("progress", preset.progress_cases) & (F.col("performance") == F.lit(preset.performance))
@@ -73,7 +75,15 @@ def prepare_source(
         "fe_mpgge",
         "elec_wh_per_mile",
     )
-    return clone_category(mapped, "size_class", preset.large_class, preset.truck_class)
+    return mapped
+
+
+def prepare_source(
+    sim: DataFrame, crosswalk: DataFrame, price_index: DataFrame, preset: VehiclePreset = DEFAULT_PRESET
+) -> DataFrame:
+    """:func:`select_runs` plus a light-truck copy of every large-car row."""
+    runs = select_runs(sim, crosswalk, price_index, preset)
+    return clone_category(runs, "size_class", preset.large_class, preset.truck_class)
 
 
 def series_measures(prepared: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
@@ -104,17 +114,13 @@ def series_measures(prepared: DataFrame, preset: VehiclePreset = DEFAULT_PRESET)
     )
 
 
-def series_means(prepared: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
-    """Mean of each variable per series and model year, null if any run's input is null.
+def long_means(means: DataFrame, keys: list[str], preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+    """Per-cell means of the three measures as one row per variable, with the light-truck copy.
 
-    Three strict means share one aggregation (partial on the map side), and
-    only the aggregated rows are unpivoted to one row per variable.
+    The copy of large-car series is made here, on aggregated rows; it equals
+    averaging copied runs, since the copy holds exactly the same runs.
     """
-    keys = [*PROGRESS_SERIES_KEYS[:-1], "year"]
-    means = series_measures(prepared, preset).groupBy(*keys).agg(
-        strict_mean("purchase", "purchase"), strict_mean("other", "other"), strict_mean("intensity", "intensity")
-    )
-    return pivot_longer(
+    long = pivot_longer(
         means,
         keys,
         ["purchase", "other", "intensity"],
@@ -122,17 +128,32 @@ def series_means(prepared: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) ->
         "value",
         names=[vocab.PURCHASE, vocab.OTHER_COST, vocab.INTENSITY],
     ).select(*PROGRESS_SERIES_KEYS, "year", "value")
+    return clone_category(long, "size_class", preset.large_class, preset.truck_class)
+
+
+def series_means(runs: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+    """Mean of each variable per series and model year, null if any run's input is null.
+
+    ``runs`` are selected runs without the light-truck copy (:func:`select_runs`).
+    Three strict means share one aggregation (partial on the map side), and
+    only the aggregated rows are unpivoted and copied to the light-truck class.
+    """
+    keys = [*PROGRESS_SERIES_KEYS[:-1], "year"]
+    means = series_measures(runs, preset).groupBy(*keys).agg(
+        strict_mean("purchase", "purchase"), strict_mean("other", "other"), strict_mean("intensity", "intensity")
+    )
+    return long_means(means, keys, preset)
 
 
-def build_series(prepared: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+def build_series(runs: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Dense yearly series on the grid plus observed years, interpolated and held at the ends."""
-    means = series_means(prepared, preset)
+    means = series_means(runs, preset)
     return fill_grid(means, PROGRESS_SERIES_KEYS, "year", "value", preset.grid, hold_ends=True)
 
 
-def series_grid(prepared: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+def series_grid(runs: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Series completed onto the grid without filling values."""
-    means = series_means(prepared, preset)
+    means = series_means(runs, preset)
     return fill_grid(means, PROGRESS_SERIES_KEYS, "year", "value", preset.grid, interpolate_values=False)
 
 

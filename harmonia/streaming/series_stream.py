@@ -21,9 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from harmonia.functions import vocab
 from harmonia.functions.vocab import DEFAULT_PRESET, VehiclePreset
-from harmonia.operators.reshape import pivot_longer
 from harmonia.operators.series import fill_grid
 from harmonia.plans import harmonize
 from harmonia.plans.crosswalk import build_crosswalk
@@ -48,9 +46,7 @@ def series_from_sums(sums: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) ->
         *CELL_KEYS,
         *[F.when(F.col(f"{m}_n") == F.col("n"), F.col(f"{m}_sum") / F.col("n")).alias(m) for m in MEASURES],
     )
-    long = pivot_longer(means, CELL_KEYS, MEASURES, "variable", "value",
-                        names=[vocab.PURCHASE, vocab.OTHER_COST, vocab.INTENSITY])
-    long = long.select(*harmonize.PROGRESS_SERIES_KEYS, "year", "value")
+    long = harmonize.long_means(means, CELL_KEYS, preset)
     return fill_grid(long, harmonize.PROGRESS_SERIES_KEYS, "year", "value", preset.grid, hold_ends=True)
 
 
@@ -74,8 +70,8 @@ def start_series_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     runs = reader.parquet(source_path)
-    prepared = harmonize.prepare_source(runs, crosswalk, price_index, preset)
-    sums = cell_sums(harmonize.series_measures(prepared, preset))
+    selected = harmonize.select_runs(runs, crosswalk, price_index, preset)
+    sums = cell_sums(harmonize.series_measures(selected, preset))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         series_from_sums(batch, preset).write.parquet(new_version_path(output_path, f"batch{batch_id:012d}"))
