@@ -146,12 +146,16 @@ def strict_lookup(
         *[F.first(p, ignorenulls=False).alias(p) for p in payload],
     )
     joined = join_on_keys(left, counted, keys, "left", right_keys)
-    bad = F.col("__n").isNull() | (F.col("__n") != 1)
+    null_payload = F.lit(False)
     for p in payload:
-        bad = bad | F.col(p).isNull()
-    reason = F.concat(F.lit(f"{what} failed for key "), key_text(keys),
-                      F.lit(": matches="), F.coalesce(F.col("__n").cast("string"), F.lit("0")))
-    return fail_when(joined, bad, reason).drop("__n")
+        null_payload = null_payload | F.col(p).isNull()
+    problem = (
+        F.when(F.col("__n").isNull(), F.lit("missing"))
+        .when(F.col("__n") != 1, F.concat(F.lit("repeated "), F.col("__n").cast("string"), F.lit(" times")))
+        .when(null_payload, F.lit("null value"))
+    )
+    reason = F.concat(F.lit(f"{what} failed for key "), key_text(keys), F.lit(": "), problem)
+    return fail_when(joined, problem.isNotNull(), reason).drop("__n")
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
