@@ -1,6 +1,7 @@
 """Run one harmonization job from the command line.
 
     python -m harmonia list
+    python -m harmonia publish_all --data /data/vehicles --out /data/published
     python -m harmonia assumptions_table --data /data/vehicles
     python -m harmonia build_series --data /data/vehicles --out /data/out/series --format parquet
 
@@ -34,6 +35,19 @@ def available() -> dict:
     return found
 
 
+def _session(args):
+    from pyspark.sql import SparkSession
+
+    from harmonia.session import RECOMMENDED_CONF, local_session
+
+    if args.master:
+        return local_session(cores=args.master.removeprefix("local[").rstrip("]"))
+    builder = SparkSession.builder.appName(f"harmonia-{args.job}")
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="harmonia", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
@@ -44,6 +58,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     registry = available()
+    if args.job == "publish_all" and args.data:
+        spark = _session(args)
+        for name, version in jobs.publish_all(spark, args.data, args.out).items():
+            print(f"{name}: {version}")
+        return 0
     if args.job == "list":
         for name in sorted(registry):
             print(f"{name:28s} {(registry[name].__doc__ or '').strip().splitlines()[0]}")
@@ -51,18 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.data:
         parser.error(f"unknown job {args.job!r} or missing --data; try 'list'")
 
-    from pyspark.sql import SparkSession
-
-    from harmonia.session import RECOMMENDED_CONF, local_session
-
-    if args.master:
-        spark = local_session(cores=args.master.removeprefix("local[").rstrip("]"))
-    else:
-        builder = SparkSession.builder.appName(f"harmonia-{args.job}")
-        for key, value in RECOMMENDED_CONF.items():
-            builder = builder.config(key, value)
-        spark = builder.getOrCreate()
-
+    spark = _session(args)
     fn = registry[args.job]
     if args.job in PUBLISHING:
         df = fn(spark, args.data, args.out) if args.out else fn(spark, args.data)

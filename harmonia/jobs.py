@@ -381,3 +381,19 @@ def write_annotated_rules(spark: SparkSession, data_dir: str, out_path: str | No
     root = out_path or published_path(spark, "control_table_lines", data_dir)
     version = publish.publish_control_table(Pipeline(spark, data_dir).control, root)
     return publish.control_lines(spark, version)
+
+
+def publish_all(spark: SparkSession, data_dir: str, out_root: str | None = None) -> dict[str, str]:
+    """Publish the assumptions table and the control table in one run; returns their version folders.
+
+    Both tables come from one :class:`Pipeline`, so the staged series and
+    normalized target are computed once for the two outputs.
+    """
+    p = Pipeline(spark, data_dir)
+    root = (lambda name: f"{out_root.rstrip('/')}/{name}") if out_root else (
+        lambda name: published_path(spark, name, data_dir))
+    return {
+        "assumptions_table": publish.publish_assumptions_table(
+            harmonize.assumptions_table(p.t.base_assumptions, p.wide), root("assumptions_table")),
+        "control_table": publish.publish_control_table(p.control, root("control_table")),
+    }
