@@ -159,9 +159,7 @@ def read_annotated_csv(
     rename = dict(rename or {})
     header = first_header_line(spark, path, skip_lines)
     if header is None:
-        schema = _typed_schema(list(types), types)
-        empty = spark.createDataFrame([], schema)
-        return empty.select(*[F.col(f"`{c}`").alias(rename.get(c, c)) for c in types])
+        raise FileNotFoundError(f"no header line after {skip_lines} preamble lines in any file under {path}")
     located = locate_lines(spark, path)
     # Every other file must carry the same header; checked in the same pass as the data.
     at_header = F.coalesce(F.col("__pos") == F.lit(skip_lines), F.lit(False))
@@ -239,9 +237,15 @@ def header_line(names: Sequence[str]) -> str:
 
 
 def _prepend(lines: list[str]):
-    """Per-partition function: the given lines, then the partition's rows (if any)."""
+    """Per-partition function: the given lines, then the partition's rows.
+
+    Partitions without rows write nothing, except the first one, so that even
+    an empty table leaves a file with the preamble and header.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
         first = True
         for batch in batches:
             if batch.num_rows == 0:
@@ -251,6 +255,9 @@ def _prepend(lines: list[str]):
                 yield pa.RecordBatch.from_arrays([column], schema=batch.schema)
                 first = False
             yield batch
+        context = TaskContext.get()
+        if first and context is not None and context.partitionId() == 0:
+            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], names=["value"])
 
     return run
 

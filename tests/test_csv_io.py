@@ -153,3 +153,18 @@ def test_same_headers_over_files_read(spark, scratch):
     df = csvio.read_annotated_csv(spark, folder, 2, {"a": T.IntegerType()})
     assert sorted(map(tuple, df.collect()), key=repr) == sorted(
         [(i, v) for i in range(3) for v in ("x", None)], key=repr)
+
+
+def test_empty_table_round_trip(spark, scratch):
+    from harmonia.plans import publish
+
+    empty = spark.createDataFrame([], RULES_SCHEMA).withColumn(
+        "__order", F.struct(F.lit(0).alias("part"), F.lit(0).cast("long").alias("seq"),
+                            F.lit(None).cast("string").alias("scenario"), F.lit(None).cast("int").alias("year"),
+                            F.lit(None).cast("string").alias("subsector"),
+                            F.lit(None).cast("string").alias("technology"),
+                            F.lit(None).cast("int").alias("variable_rank")))
+    version = publish.publish_control_table(empty, scratch())
+    back = publish.read_control_table(spark, version)
+    assert back.count() == 0
+    assert back.columns == RULES_SCHEMA.replace(",", "").split()[::2]
