@@ -85,6 +85,8 @@ def test_republishing_adds_an_identical_version(spark, scratch):
     rows = lambda path: sorted(map(tuple, publish.read_control_table(spark, path).collect()), key=repr)
     assert rows(first) == rows(second)
     assert len(rows(second)) == len(ODD_RULES) + 2
+    latest = sorted(map(tuple, publish.read_latest_control_table(spark, root).collect()), key=repr)
+    assert latest == rows(second)
 
 
 def test_preamble_skipped_by_count_not_content(spark, scratch):
