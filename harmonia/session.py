@@ -47,8 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     The folder comes from ``spark.checkpoint.dir`` (or the context's
     checkpoint directory).  When neither is set, as in local tests, a new
-    folder is created once per session and registered, so later calls and
-    ``DataFrame.checkpoint`` agree on it.
+    folder is created once per session and registered as the context's
+    checkpoint directory, so later calls and ``DataFrame.checkpoint`` agree on it.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
@@ -56,7 +56,6 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="harmonia-")
-    spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
