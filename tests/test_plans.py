@@ -35,3 +35,19 @@ def test_sim_scan_is_pruned_and_filtered(spark, small_dir):
     joined = " ".join(scan)
     assert "notes" not in joined and "component_sizing" not in joined
     assert "PushedFilters" in joined and "performance" in joined
+
+
+def test_merge_does_not_shuffle_the_base_table(spark, small_dir):
+    text = plan_text(jobs.assumptions_table_frame(spark, small_dir))
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text
+    assert "SortMergeJoin" not in text
+    assert "Exchange hashpartitioning" not in text
+
+
+def test_series_aggregate_is_partial_before_the_shuffle(spark, small_dir):
+    from harmonia.plans import harmonize
+
+    p = jobs.Pipeline(spark, small_dir)
+    text = plan_text(harmonize.build_series(p.runs, p.preset))
+    assert "partial_avg" in text and "partial_count" in text
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
