@@ -431,7 +431,7 @@ READ_BASE_ANNOTATED = "SELECT * FROM base_assumptions"
 
 
 def _text_field(col: str) -> str:
-    return (f"CASE WHEN {col} IS NULL THEN 'NA' WHEN regexp_matches({col}, '[,\"\\r\\n]') OR starts_with({col}, '#') "
+    return (f"CASE WHEN {col} IS NULL THEN 'NA' WHEN regexp_matches({col}, '[,\"\\r\\n]') OR starts_with({col}, '#') OR {col} = '' "
             f"THEN '\"' || replace({col}, '\"', '\"\"') || '\"' ELSE {col} END")
 
 

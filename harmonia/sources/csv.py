@@ -200,11 +200,12 @@ def format_double(c: Column, null_text: str = NA) -> Column:
 
 
 def format_text(c: Column, null_text: str = NA) -> Column:
-    """Text as is, double-quoted when it holds a comma, quote or line break or starts with '#'."""
-    needs_quotes = c.rlike('[,"\r\n]') | c.startswith("#")
+    """Text as is, double-quoted when it holds a comma, quote or line break, starts with '#' or is empty.
+
+    Quoting the empty string keeps it distinct from null when read back.
+    """
+    needs_quotes = c.rlike('[,"\r\n]') | c.startswith("#") | (c == F.lit(""))
     quoted = F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
-    if null_text == "":
-        needs_quotes = needs_quotes | (c == F.lit(""))
     return F.when(c.isNull(), F.lit(null_text)).when(needs_quotes, quoted).otherwise(c)
 
 
@@ -223,8 +224,7 @@ def format_field(df: DataFrame, name: str, null_text: str = NA) -> Column:
 def render_line(df: DataFrame, columns: Sequence[str] | None = None, null_text: str = NA) -> Column:
     """One CSV data line per row: fields in column order joined by commas.
 
-    With an empty ``null_text`` an empty string is written quoted, so it
-    stays distinct from null.
+    An empty string is always written quoted, so it stays distinct from null.
     """
     columns = list(columns or df.columns)
     return F.concat_ws(",", *[format_field(df, c, null_text) for c in columns])

@@ -73,3 +73,27 @@ def test_scaled_history_meets_target_at_anchor(spark, small_dir):
     rows = scaled.join(target, harmonize.SERIES_KEYS).collect()
     assert rows
     assert all(close(r["scaled"], r["target_value"]) for r in rows)
+
+
+TEXT = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list('abNA ,"#;éü-_.0')), min_size=0, max_size=8).filter(
+        lambda t: t != "NA"),
+)
+NUMBER = st.one_of(st.none(), st.floats(min_value=-1e9, max_value=1e9, allow_nan=False).map(lambda x: round(x, 6)))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(TEXT, TEXT, NUMBER, st.one_of(st.none(), st.integers(-1000, 1000))), min_size=1, max_size=12))
+def test_annotated_csv_round_trip(spark, scratch, rows):
+    from pyspark.sql import types as T
+
+    from harmonia.sources import csv as csvio
+
+    schema = "a string, b string, x double, n int"
+    df = spark.createDataFrame(rows, schema).repartition(2)
+    path = f"{scratch('roundtrip')}/out"
+    csvio.write_annotated_csv(df, path, csvio.preamble_lines({"File": "t"}, 7))
+    back = csvio.read_annotated_csv(spark, path, 7, {"x": T.DoubleType(), "n": T.IntegerType()})
+    got = sorted(map(tuple, back.collect()), key=repr)
+    assert got == sorted(rows, key=repr)
