@@ -57,7 +57,9 @@ def read_csv(
     """Read a headed CSV, typing columns by header name; returns the declared columns in order.
 
     Columns not in ``types`` are read as text and dropped.  A declared column
-    missing from the header is an error.
+    missing from the header is an error.  A field equal to ``null_value`` is
+    null; with the default empty ``null_value`` that includes a quoted empty
+    field.  Text is kept exactly, leading and trailing blanks included.
     """
     names = header_names(spark, path)
     missing = [c for c in types if c not in names]

@@ -97,3 +97,22 @@ def test_annotated_csv_round_trip(spark, scratch, rows):
     back = csvio.read_annotated_csv(spark, path, 7, {"x": T.DoubleType(), "n": T.IntegerType()})
     got = sorted(map(tuple, back.collect()), key=repr)
     assert got == sorted(rows, key=repr)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(TEXT, TEXT, NUMBER, st.one_of(st.none(), st.integers(-1000, 1000))), min_size=1, max_size=12))
+def test_headed_csv_round_trip(spark, scratch, rows):
+    from pyspark.sql import types as T
+
+    from harmonia.sources import csv as csvio
+
+    schema = "a string, b string, x double, n int"
+    df = spark.createDataFrame(rows, schema).repartition(2)
+    path = f"{scratch('headed')}/out"
+    lines = df.select(csvio.render_line(df, null_text="").alias("value"))
+    csvio.write_framed_lines(lines, path, [csvio.header_line(df.columns)])
+    types = {"a": T.StringType(), "b": T.StringType(), "x": T.DoubleType(), "n": T.IntegerType()}
+    got = sorted(map(tuple, csvio.read_csv(spark, path, types).collect()), key=repr)
+    # In the headed format an empty value is null, quoted or not.
+    want = [tuple(None if v == "" else v for v in row) for row in rows]
+    assert got == sorted(want, key=repr)
