@@ -75,6 +75,11 @@ def test_scaled_history_meets_target_at_anchor(spark, small_dir):
     assert all(close(r["scaled"], r["target_value"]) for r in rows)
 
 
+def unsigned_zero(rows):
+    """Rows with -0.0 written as 0.0: both print as 0 in CSV and compare equal."""
+    return sorted((tuple(0.0 if isinstance(v, float) and v == 0 else v for v in r) for r in rows), key=repr)
+
+
 TEXT = st.one_of(
     st.none(),
     st.text(alphabet=st.sampled_from(list('abNA ,"#;éü-_.0')), min_size=0, max_size=8).filter(
@@ -95,8 +100,7 @@ def test_annotated_csv_round_trip(spark, scratch, rows):
     path = f"{scratch('roundtrip')}/out"
     csvio.write_annotated_csv(df, path, csvio.preamble_lines({"File": "t"}, 7))
     back = csvio.read_annotated_csv(spark, path, 7, {"x": T.DoubleType(), "n": T.IntegerType()})
-    got = sorted(map(tuple, back.collect()), key=repr)
-    assert got == sorted(rows, key=repr)
+    assert unsigned_zero(map(tuple, back.collect())) == unsigned_zero(rows)
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -112,7 +116,7 @@ def test_headed_csv_round_trip(spark, scratch, rows):
     lines = df.select(csvio.render_line(df, null_text="").alias("value"))
     csvio.write_framed_lines(lines, path, [csvio.header_line(df.columns)])
     types = {"a": T.StringType(), "b": T.StringType(), "x": T.DoubleType(), "n": T.IntegerType()}
-    got = sorted(map(tuple, csvio.read_csv(spark, path, types).collect()), key=repr)
+    got = csvio.read_csv(spark, path, types).collect()
     # In the headed format an empty value is null, quoted or not.
     want = [tuple(None if v == "" else v for v in row) for row in rows]
-    assert got == sorted(want, key=repr)
+    assert unsigned_zero(map(tuple, got)) == unsigned_zero(want)
