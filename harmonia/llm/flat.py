@@ -67,3 +67,45 @@ def joined_runs(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.n
     starts, reach = starts[order], np.maximum.accumulate(stops[order])
     first = np.flatnonzero(np.concatenate(([True], starts[1:] > reach[:-1])))
     return starts[first], reach[np.concatenate((first[1:], [len(starts)])) - 1]
+
+
+class SpanHashes:
+    """64-bit hashes of any spans of a sequence: equal spans have equal hashes wherever they stand."""
+
+    BASE = 0x9E3779B97F4A7C15
+    _powers = _inverse = np.zeros(0, np.uint64)
+
+    def __init__(self, values: np.ndarray):
+        n = len(values)
+        if n >= len(SpanHashes._powers):
+            size = max(n + 1, BLOCK_BYTES + (BLOCK_BYTES >> 2))
+            SpanHashes._powers = powers(self.BASE, size)
+            SpanHashes._inverse = powers(pow(self.BASE, -1, 1 << 64), size)
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(values * self._powers[:n], dtype=np.uint64, out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[stops] - self.sums[starts]) * self._inverse[starts])
+
+
+def sliding_least(keys: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` consecutive keys."""
+    span = 1
+    while 2 * span <= width:
+        keys = np.minimum(keys[:-span], keys[span:])
+        span *= 2
+    return np.minimum(keys[: len(keys) - (width - span)], keys[width - span :])
+
+
+def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each window of ``width`` hashes, the place of its least one, the leftmost of equals.
+
+    Only the high bits decide, so the choice depends on what a window holds, not on where it stands.
+    """
+    if len(hashes) < width:
+        return np.zeros(0, np.int64)
+    low = np.uint64((1 << (2 * BLOCK_BYTES - 1).bit_length()) - 1)
+    places = np.arange(len(hashes), dtype=np.uint64)
+    least = sliding_least((hashes & ~low) | (places & low), width) & low
+    starts = places[: len(least)]
+    return (starts + ((least - starts) & low)).astype(np.int64)
