@@ -28,10 +28,12 @@ ACCEPTED_SCORE = 0.5
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
-EPOCHS = 6
+EPOCHS = 4
 RATE = 0.5
-# Bytes of the excerpt that is learned beside each whole text, so that short texts are known too.
-EXCERPT_BYTES = 60
+# Each sampled text is also learned with another one quoted in it, which takes this share.
+QUOTED_SHARE = 0.35
+# Bytes of the excerpts that are learned beside each whole text, so that short texts are known too.
+EXCERPT_BYTES = (60, 15)
 
 _FOLDED = np.full(256, 32, np.uint32)
 _FOLDED[97:123] = np.arange(97, 123)
@@ -89,7 +91,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _bags(texts: DataFrame) -> DataFrame:
-    """Buckets and their shares for each labelled text (lang, text) and for an excerpt of it."""
+    """Buckets and their shares for each labelled text (lang, text) and for excerpts of it."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,8 +99,8 @@ def _bags(texts: DataFrame) -> DataFrame:
             for first, last, data, offsets in row_blocks(batch.column(1)):
                 for i in range(last - first):
                     text = data[offsets[i] : offsets[i + 1]]
-                    at = int(text.sum(dtype=np.int64)) % max(1, len(text) - EXCERPT_BYTES)
-                    for part in (text, text[at : at + EXCERPT_BYTES]):
+                    at = int(text.sum(dtype=np.int64)) % max(1, len(text) - max(EXCERPT_BYTES))
+                    for part in (text, *(text[at : at + n] for n in EXCERPT_BYTES)):
                         bucket = np.concatenate(list(subword_buckets(part, np.array([0, len(part)]))))
                         bucket, n = np.unique(bucket[bucket < BUCKETS], return_counts=True)
                         if len(bucket):
@@ -135,10 +137,14 @@ def train_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) ->
     bags = [
         (b.values.to_numpy(), s.values.to_numpy().astype(np.float64)) for b, s in zip(rows["buckets"], rows["shares"])
     ]
-    order = np.random.default_rng(3).permutation(len(bags))
+    rng = np.random.default_rng(4)
+    for i, j in enumerate(rng.permutation(len(bags)).tolist()):
+        parts = ((bags[i], 1 - QUOTED_SHARE), (bags[j], QUOTED_SHARE))
+        bags.append((np.concatenate([b for (b, _), _ in parts]), np.concatenate([s * part for (_, s), part in parts])))
+    label = np.tile(label, 2)
+    order = rng.permutation(len(bags))
     fit, left_out = order[len(order) // 5 :], order[: len(order) // 5]
 
-    rng = np.random.default_rng(4)
     embeddings = rng.uniform(-1, 1, (BUCKETS, DIMENSIONS)) / DIMENSIONS
     softmax, bias = np.zeros((DIMENSIONS, len(names))), np.zeros(len(names))
     steps = EPOCHS * len(fit)
