@@ -10,13 +10,14 @@ extended to the windows that it stands for.  Items of fewer words are looked up
 from __future__ import annotations
 
 import math
-from functools import lru_cache, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from harmonia.llm.flat import SpanHashes, byte_values, flat_texts, joined_runs, least_places, row_blocks
 from harmonia.llm.tables import read_table
@@ -188,7 +189,7 @@ def _scans(benchmark: DataFrame, index_bytes: int) -> list:
     return scans
 
 
-@F.arrow_udf("array<bigint>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def _merged_runs(scans: pa.Array) -> pa.Array:
     """The runs that several scans found in a text, as one sorted list without overlaps."""
     out = []
