@@ -80,7 +80,9 @@ class Pipeline:
     @property
     def target_factors(self) -> DataFrame:
         return self._get(
-            "target_factors", lambda: scenarios.scenario_factors(self.target, self.t.size_class_map, self.preset)
+            "target_factors",
+            # Written before any later filter, which could otherwise skip rows that must fail the lookup.
+            lambda: stage(scenarios.scenario_factors(self.target, self.t.size_class_map, self.preset), "factors"),
         )
 
     @property
@@ -97,9 +99,9 @@ class Pipeline:
 
 # ---- crosswalks -------------------------------------------------------------
 
-def build_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_crosswalk(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Passenger light-duty powertrain-to-technology crosswalk."""
-    return Pipeline(spark, data_dir).crosswalk
+    return Pipeline(spark, data_dir, preset).crosswalk
 
 
 def freight_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,114 +118,114 @@ def crosswalk_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- pipeline 1 ---------------------------------------------------------------
 
-def prepare_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_source(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Selected simulation runs in 2005 dollars with technologies and size classes."""
-    return Pipeline(spark, data_dir).prepared
+    return Pipeline(spark, data_dir, preset).prepared
 
 
-def build_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_series(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Dense yearly simulation series per progress case on the model-year grid."""
-    return Pipeline(spark, data_dir).series
+    return Pipeline(spark, data_dir, preset).series
 
 
-def sim_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def sim_grid(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Simulation series completed onto the grid without filling."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return harmonize.series_grid(p.runs, p.preset)
 
 
-def normalize_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_target(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Published target reduced to light-duty price and intensity per scenario."""
-    return Pipeline(spark, data_dir).target
+    return Pipeline(spark, data_dir, preset).target
 
 
-def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_sources(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Simulation and target baseline values stacked with a source label."""
-    return harmonize.compare_sources(Pipeline(spark, data_dir).paired)
+    return harmonize.compare_sources(Pipeline(spark, data_dir, preset).paired)
 
 
-def source_gap_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_gap_by_year(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Target-to-simulation ratio per series and year."""
-    return harmonize.source_gaps(Pipeline(spark, data_dir).paired)
+    return harmonize.source_gaps(Pipeline(spark, data_dir, preset).paired)
 
 
-def anchor_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchor_ratios(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Anchor-year calibration ratios per series."""
-    return Pipeline(spark, data_dir).ratios
+    return Pipeline(spark, data_dir, preset).ratios
 
 
-def anchor_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchor_gap_check(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """History series that lack a usable anchor ratio."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return harmonize.anchor_gaps(p.series, p.ratios, p.preset)
 
 
-def splice_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def splice_series(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Scaled history joined to target values on the grid."""
-    return Pipeline(spark, data_dir).spliced
+    return Pipeline(spark, data_dir, preset).spliced
 
 
-def wide_update_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_update_table(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Spliced series in the wide published layout."""
-    return Pipeline(spark, data_dir).wide
+    return Pipeline(spark, data_dir, preset).wide
 
 
-def pivot_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_duplicate_check(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Keys and years with more than one value before the wide reshape."""
-    return harmonize.pivot_duplicates(Pipeline(spark, data_dir).spliced)
+    return harmonize.pivot_duplicates(Pipeline(spark, data_dir, preset).spliced)
 
 
-def trend_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_panels(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Ordered spliced values per variable, technology and size class."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return harmonize.trend_panels(p.spliced, p.preset)
 
 
-def base_rows_kept(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_rows_kept(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Base rows the harmonized update leaves untouched."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return harmonize.base_rows_kept(p.t.base_assumptions, p.wide)
 
 
-def upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_report(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Replace/insert action and removed base rows per update key."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return harmonize.upsert_report(p.t.base_assumptions, p.wide)
 
 
-def assumptions_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def assumptions_changes(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Base value, published value and ratio per replaced key and year."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return harmonize.assumptions_changes(p.t.base_assumptions, p.wide)
 
 
-def assumptions_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def assumptions_table_frame(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """The upserted assumptions table as a lazy frame, without publishing it."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return harmonize.assumptions_table(p.t.base_assumptions, p.wide)
 
 
 # ---- pipeline 2 ---------------------------------------------------------------
 
-def scenario_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_factors(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Advanced and Conservative over Mid target factors per subsector."""
-    return Pipeline(spark, data_dir).target_factors
+    return Pipeline(spark, data_dir, preset).target_factors
 
 
-def source_scenario_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_scenario_factors(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """High over Low simulation factors labelled as HiTech control rows."""
-    return Pipeline(spark, data_dir).source_factors
+    return Pipeline(spark, data_dir, preset).source_factors
 
 
-def compare_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_factors(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Simulation and target HiTech factors side by side."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return scenarios.compare_factors(p.source_factors, p.target_factors)
 
 
-def control_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_table_frame(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """The appended control table as a lazy frame, without publishing it."""
-    return Pipeline(spark, data_dir).control
+    return Pipeline(spark, data_dir, preset).control
 
 
 # ---- reports and checks ---------------------------------------------------------
@@ -243,21 +245,21 @@ def sim_cell_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.sim_cell_means(Tables(spark, data_dir).sim_vehicles)
 
 
-def lookup_technology(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_technology(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Every run with its crosswalk technology."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return checks.lookup_technology(p.t.sim_vehicles, p.crosswalk)
 
 
-def sim_row_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sim_row_metrics(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Per-run harmonization quantities."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return checks.sim_row_metrics(p.t.sim_vehicles, p.crosswalk, p.t.price_index, p.preset)
 
 
-def sim_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def sim_rejects(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Runs by the reason the harmonization leaves them out."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return checks.sim_rejects(p.t.sim_vehicles, p.crosswalk, p.preset)
 
 
@@ -283,27 +285,27 @@ def deflate_target_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.deflate_target_prices(t.target_vehicles, t.price_index)
 
 
-def target_scenario_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_scenario_wide(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Normalized target values per scenario side by side."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return checks.target_scenario_wide(p.target, p.preset)
 
 
-def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_coverage(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Known-year coverage of each simulation series."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return checks.series_coverage(harmonize.series_grid(p.runs, p.preset))
 
 
-def hierarchy_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_gap_check(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Size classes whose USA light-duty parent lookup would fail."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return checks.hierarchy_gaps(p.target, p.series, p.t.size_class_map, p.preset)
 
 
-def progress_pair_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def progress_pair_check(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """High-progress series years without exactly one low-progress partner."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     pairs = scenarios.progress_pairs(p.series, p.preset)
     return pairs.where(pairs["n_low"] != 1)
 
@@ -334,15 +336,15 @@ def base_parent_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.base_parent_means(t.base_assumptions, t.size_class_map)
 
 
-def factor_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_ranges(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Range of the published factors per scenario and variable."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     return checks.factor_ranges(p.target_factors, p.preset)
 
 
-def control_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_rule_conflicts(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Control entries defined more than once after the append."""
-    return checks.control_rule_conflicts(Pipeline(spark, data_dir).control.drop("__order"))
+    return checks.control_rule_conflicts(Pipeline(spark, data_dir, preset).control.drop("__order"))
 
 
 # ---- publishing -------------------------------------------------------------------
@@ -357,39 +359,47 @@ def published_path(spark: SparkSession, name: str, data_dir: str) -> str:
     return work_path(spark, "published", name, digest)
 
 
-def assumptions_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def assumptions_table(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, preset: VehiclePreset = DEFAULT_PRESET
+) -> DataFrame:
     """Publish the harmonized assumptions table and return it as written.
 
     Publishes a new annotated CSV version under ``out_path`` (default:
     :func:`published_path`); earlier versions stay, readers take the newest.
     """
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     root = out_path or published_path(spark, "assumptions_table", data_dir)
     version = publish.publish_assumptions_table(harmonize.assumptions_table(p.t.base_assumptions, p.wide), root)
     return publish.read_assumptions_table(spark, version)
 
 
-def control_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def control_table(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, preset: VehiclePreset = DEFAULT_PRESET
+) -> DataFrame:
     """Publish the scenario control table (rules plus new factors) and return it as written."""
     root = out_path or published_path(spark, "control_table", data_dir)
-    version = publish.publish_control_table(Pipeline(spark, data_dir).control, root)
+    version = publish.publish_control_table(Pipeline(spark, data_dir, preset).control, root)
     return publish.read_control_table(spark, version)
 
 
-def write_annotated_rules(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def write_annotated_rules(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, preset: VehiclePreset = DEFAULT_PRESET
+) -> DataFrame:
     """Publish the control table and count its rendered data lines as written."""
     root = out_path or published_path(spark, "control_table_lines", data_dir)
-    version = publish.publish_control_table(Pipeline(spark, data_dir).control, root)
+    version = publish.publish_control_table(Pipeline(spark, data_dir, preset).control, root)
     return publish.control_lines(spark, version)
 
 
-def publish_all(spark: SparkSession, data_dir: str, out_root: str | None = None) -> dict[str, str]:
+def publish_all(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, preset: VehiclePreset = DEFAULT_PRESET
+) -> dict[str, str]:
     """Publish the assumptions table and the control table in one run; returns their version folders.
 
     Both tables come from one :class:`Pipeline`, so the staged series and
     normalized target are computed once for the two outputs.
     """
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, preset)
     root = (lambda name: f"{out_root.rstrip('/')}/{name}") if out_root else (
         lambda name: published_path(spark, name, data_dir))
     return {

@@ -68,12 +68,14 @@ def upsert(base: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFram
     """Replace base rows whose keys occur in ``updates`` (whole rows), insert the rest.
 
     Base rows with other keys are kept, repeats included; the result has the
-    base columns, with update columns missing from the base dropped and base
-    columns missing from the update null.  When the update keys are proven
+    base columns, null where the update lacks them.  An update column that the
+    base lacks is an error, as its values would be lost.  When the update keys are proven
     small they are broadcast, so the base table is never shuffled and keeps
     its scan partitioning and order; the union then lists base partitions
     before update partitions, which is the order a file sink writes them in.
     """
+    if unknown := [c for c in updates.columns if c not in base.columns]:
+        raise ValueError(f"update columns {unknown} are not in the base table")
     kept = anti_join_keys(base, broadcast_if_small(updates.select(*keys)), keys)
     aligned = updates.select(
         *[F.col(c) if c in updates.columns else F.lit(None).cast(base.schema[c].dataType).alias(c) for c in base.columns]

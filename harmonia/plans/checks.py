@@ -18,6 +18,7 @@ from harmonia.functions.vocab import DEFAULT_PRESET, VehiclePreset
 from harmonia.operators.relational import broadcast_if_small, join_on_keys, strict_mean, union_by_name
 from harmonia.operators.reshape import pivot_longer
 from harmonia.operators.series import interpolate
+from harmonia.session import stage
 from harmonia.sources.tables import BASE_KEYS, GRID_YEARS, YEAR_COLUMNS
 
 SERIES_KEYS = ["region", "sector", "mode", "size_class", "technology", "fuel", "variable"]
@@ -291,7 +292,8 @@ def late_exports(sim: DataFrame, lag_days: int = 20) -> DataFrame:
     after a size check, so a study holding most of the runs never lands in a
     single task.
     """
-    firsts = broadcast_if_small(sim.groupBy("study").agg(F.min("exported_at").alias("first_export")))
+    firsts = stage(sim.groupBy("study").agg(F.min("exported_at").alias("first_export")), "first_exports")
+    firsts = broadcast_if_small(firsts)
     runs = sim.select("study", "exported_at").join(firsts, "study")
     late = F.col("exported_at") > F.col("first_export") + F.expr(f"INTERVAL {int(lag_days)} DAYS")
     delay_days = (F.unix_micros("exported_at") - F.unix_micros("first_export")) / F.lit(86_400_000_000.0)

@@ -59,7 +59,7 @@ def select_runs(
     which gives the same values with far fewer rows in the aggregation.
     """
     runs = sim.where(
-        X.in_set("progress", preset.progress_cases) & (F.col("performance") == F.lit(preset.performance))
+        F.col("progress").isin(list(preset.progress_cases)) & (F.col("performance") == F.lit(preset.performance))
     )
     xwalk = broadcast_if_small(crosswalk.select("powertrain", "technology", "sector"))
     factor = X.deflator(price_index, preset.base_year, preset.source_price_year)
@@ -161,8 +161,8 @@ def target_selection(target: DataFrame, preset: VehiclePreset = DEFAULT_PRESET)
     """Light-duty price and economy rows of the kept detail labels, with size class and technology."""
     return target.where(
         (F.col("vehicle_weight_category") == F.lit(preset.weight_category))
-        & X.in_set("metric", [vocab.PRICE_METRIC, vocab.ECONOMY_METRIC])
-        & X.in_set("vehicle_detail", list(preset.detail_map))
+        & F.col("metric").isin([vocab.PRICE_METRIC, vocab.ECONOMY_METRIC])
+        & F.col("vehicle_detail").isin(list(preset.detail_map))
     ).select(
         "scenario",
         "year",

@@ -94,13 +94,13 @@ def read_control_table(spark: SparkSession, path: str, skip_lines: int = PREAMBL
     """Read an annotated control table with its declared types; ``NA`` is null."""
     schema = SCHEMAS["scenario_rules"]
     types = {f.name: f.dataType for f in schema.fields}
-    df = sink.read_annotated_csv(spark, path, skip_lines, types, null_value=sink.NA)
+    df = sink.read_annotated_csv(spark, path, skip_lines, types, null_value=sink.NA, multiline=True)
     return df.select(*schema.names)
 
 
 def control_lines(spark: SparkSession, path: str, skip_lines: int = PREAMBLE_LINES) -> DataFrame:
-    """Distinct rendered data lines of a published control table and how often each occurs."""
-    lines = sink.annotated_data_lines(spark, path, skip_lines)
+    """Distinct rendered records of a published control table and how often each occurs."""
+    lines = sink.annotated_data_records(spark, path, skip_lines)
     return lines.groupBy(F.col("value").alias("line")).agg(F.count(F.lit(1)).alias("copies"))
 
 

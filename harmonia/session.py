@@ -49,12 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint directory).  When neither is set, as in local tests, a new
     folder is created once per session and registered as the context's
     checkpoint directory, so later calls and ``DataFrame.checkpoint`` agree on it.
+    On a cluster that is an error, as its machines don't see each other's disks.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="harmonia-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

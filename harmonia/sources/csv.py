@@ -7,9 +7,10 @@
   CSV reader prunes the other columns.
 * :func:`read_annotated_csv` skips a metadata preamble by line count, per
   file, without shuffling the data: line numbers come from the scan itself,
-  and only one row per file travels through an aggregate.  The header is read
+  and one row per file, its first line number, is broadcast.  The header is read
   from the first lines of one file and checked against every other file in
-  the same pass that parses the rows on the JVM with ``from_csv``.
+  the same pass that parses the rows on the JVM with ``from_csv``.  Text with
+  line breaks needs ``multiline``, which reads each file whole.
 * :func:`write_annotated_csv` renders rows to text lines with native
   expressions and writes each output file as preamble, header, rows.
 """
@@ -18,14 +19,18 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NA = "NA"
+# Stands for an unquoted null while a line is parsed, as the parser can't tell it from the same text in quotes.
+_NULL_MARK = "\x01"
+# One record: runs of plain text and quoted parts, which may hold line breaks.
+_RECORD = r'(?:[^"\n]++|"[^"]*+")+'
 
 
 # ---- reading ------------------------------------------------------------------
@@ -59,14 +64,15 @@ def read_csv(
     Columns not in ``types`` are read as text and dropped.  A declared column
     missing from the header is an error.  A field equal to ``null_value`` is
     null; with the default empty ``null_value`` that includes a quoted empty
-    field.  Text is kept exactly, leading and trailing blanks included.
+    field.  Text is kept exactly, leading and trailing blanks included.  All
+    files of a folder must order their columns alike; one that doesn't is an error.
     """
     names = header_names(spark, path)
     missing = [c for c in types if c not in names]
     if missing:
         raise ValueError(f"columns {missing} not in header of {path}")
     df = (
-        spark.read.options(**_csv_options(null_value), multiLine=str(multiline).lower(), enforceSchema="true")
+        spark.read.options(**_csv_options(null_value), multiLine=str(multiline).lower(), enforceSchema="false")
         .schema(_typed_schema(names, types))
         .csv(path)
     )
@@ -105,11 +111,12 @@ def locate_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Only the first split of a file needs positions: its lines form one
     contiguous id run, so the position is the id minus the run's smallest id.
-    The per-file minimum is a one-row-per-file aggregate.
+    The per-file minimum is a one-row-per-file aggregate, so it is broadcast
+    and the lines themselves stay where they were read.
     """
     lines = _numbered_lines(spark, path)
     starts = lines.where(F.col("__block") == 0).groupBy("__file").agg(F.min("__id").alias("__start"))
-    return lines.join(starts, "__file", "left").withColumn(
+    return lines.join(F.broadcast(starts), "__file", "left").withColumn(
         "__pos", F.when(F.col("__block") == 0, F.col("__id") - F.col("__start"))
     )
 
@@ -121,9 +128,22 @@ def data_lines(located: DataFrame, skip_lines: int) -> DataFrame:
     ).select("value")
 
 
-def annotated_data_lines(spark: SparkSession, path: str, skip_lines: int) -> DataFrame:
-    """The rendered data lines of annotated CSV files, as a ``value`` column."""
-    return data_lines(locate_lines(spark, path), skip_lines)
+def file_records(spark: SparkSession, path: str, skip_lines: int) -> DataFrame:
+    """The records after the preamble of each file as ``records``, header first, quoted line breaks kept.
+
+    Each file is read whole, so files must fit into a task.
+    """
+    body = F.regexp_replace("value", rf"\A(?:[^\n]*\n){{{skip_lines}}}", "")
+    return spark.read.text(path, wholetext=True).select(
+        F.regexp_extract_all(body, F.lit(_RECORD), F.lit(0)).alias("records"),
+        F.col("_metadata.file_path").alias("__file"),
+    )
+
+
+def annotated_data_records(spark: SparkSession, path: str, skip_lines: int) -> DataFrame:
+    """The rendered data records of annotated CSV files, as a ``value`` column."""
+    records = file_records(spark, path, skip_lines).where(F.size("records") > 1)
+    return records.select(F.explode(F.slice("records", 2, F.size("records") - 1)).alias("value"))
 
 
 def first_header_line(spark: SparkSession, path: str, skip_lines: int) -> str | None:
@@ -151,10 +171,13 @@ def read_annotated_csv(
     types: Mapping[str, T.DataType],
     rename: Mapping[str, str] | None = None,
     null_value: str = NA,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read files made of ``skip_lines`` preamble lines, a header and CSV rows.
 
-    The preamble is skipped by count in every file, whatever it contains.
+    The preamble is skipped by count in every file, whatever it contains.  An
+    unquoted ``null_value`` is null; in quotes it is text.  With ``multiline``,
+    quoted text may hold line breaks and each file is read whole by one task.
     ``types`` maps header names to types (others are text); ``rename`` maps
     header names to output names.  Returns columns in header order.
     """
@@ -162,51 +185,74 @@ def read_annotated_csv(
     header = first_header_line(spark, path, skip_lines)
     if header is None:
         raise FileNotFoundError(f"no header line after {skip_lines} preamble lines in any file under {path}")
-    located = locate_lines(spark, path)
     # Every other file must carry the same header; checked in the same pass as the data.
-    at_header = F.coalesce(F.col("__pos") == F.lit(skip_lines), F.lit(False))
-    located = located.where(
-        F.when(at_header & (F.col("value") != F.lit(header)),
-               F.raise_error(F.concat(F.lit("header differs in "), F.col("__file")))).otherwise(F.lit(True))
-    )
-    names = _split_header(header)
-    positional = T.StructType([T.StructField(f"c{i}", types.get(n, T.StringType()), True) for i, n in enumerate(names)])
-    rows = data_lines(located, skip_lines)
+    differs = F.raise_error(F.concat(F.lit("header differs in "), F.col("__file")))
+    if multiline:
+        found = file_records(spark, path, skip_lines).where(F.size("records") > 0)
+        found = found.where(F.when(F.get("records", F.lit(0)) != F.lit(header), differs).otherwise(F.lit(True)))
+        rows = found.select(F.explode(F.slice("records", 2, F.size("records"))).alias("value"))
+    else:
+        located = locate_lines(spark, path)
+        at_header = F.coalesce(F.col("__pos") == F.lit(skip_lines), F.lit(False))
+        located = located.where(F.when(at_header & (F.col("value") != F.lit(header)), differs).otherwise(F.lit(True)))
+        rows = data_lines(located, skip_lines)
+    return _parsed_rows(rows, _split_header(header), types, rename, null_value)
+
+
+def _parsed_rows(
+    rows: DataFrame, names: list[str], types: Mapping[str, T.DataType], rename: Mapping[str, str], null_value: str
+) -> DataFrame:
+    value = F.col("value")
+    if null_value:
+        value = F.regexp_replace(value, rf"(?<=^|,){re.escape(null_value)}(?=,|\z)", _NULL_MARK)
+    fields = [(f"c{i}", types.get(n, T.StringType())) for i, n in enumerate(names)]
     parsed = rows.select(
         F.from_csv(
-            F.col("value"),
-            ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in positional.fields),
-            {"nullValue": null_value, "mode": "FAILFAST", "ignoreLeadingWhiteSpace": "false",
-             "ignoreTrailingWhiteSpace": "false", "quote": '"', "escape": '"'},
+            value,
+            ", ".join(f"{name} {dtype.simpleString()}" for name, dtype in fields),
+            {"nullValue": _NULL_MARK if null_value else "", "mode": "FAILFAST", "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false", "quote": '"', "escape": '"', "multiLine": "true"},
         ).alias("r")
     )
-    return parsed.select(*[F.col(f"r.c{i}").alias(rename.get(n, n)) for i, n in enumerate(names)])
+
+    def field(name: str, dtype: T.DataType) -> Column:
+        c = F.col(f"r.{name}")
+        return F.replace(c, F.lit(_NULL_MARK), F.lit(null_value)) if isinstance(dtype, T.StringType) and null_value else c
+
+    return parsed.select(*[field(*f).alias(rename.get(n, n)) for f, n in zip(fields, names)])
 
 
 # ---- rendering and writing ----------------------------------------------------
 
 def format_double(c: Column, null_text: str = NA) -> Column:
-    """Shortest decimal text of a double; whole numbers without ``.0``; null as ``null_text``."""
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
-    plain = (F.abs(c) >= F.lit(1e-3)) & (F.abs(c) < F.lit(1e7))
-    as_decimal = F.regexp_replace(
-        F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ""
+    """A double in plain decimals that read back as the same value, never with an exponent.
+
+    Whole numbers have no ``.0``; null is ``null_text``.
+    """
+    text = c.cast("string")
+    sign, whole = F.regexp_extract(text, "^-?", 0), F.regexp_extract(text, r"^-?(\d+)", 1)
+    fraction = F.regexp_replace(F.regexp_extract(text, r"\.(\d+)", 1), "0+$", "")
+    digits = F.concat(whole, fraction)
+    point = F.length(whole) + F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+        .otherwise(F.concat(F.left(digits, point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
     )
     return (
         F.when(c.isNull(), F.lit(null_text))
-        .when(F.isnan(c), F.lit("NaN"))
-        .when(whole, c.cast("long").cast("string"))
-        .when(plain, c.cast("string"))
-        .otherwise(F.coalesce(as_decimal, c.cast("string")))
+        .when(c == 0, F.lit("0"))
+        .when(text.rlike(r"\dE"), F.concat(sign, plain))
+        .otherwise(F.regexp_replace(text, r"\.0$", ""))
     )
 
 
 def format_text(c: Column, null_text: str = NA) -> Column:
-    """Text as is, double-quoted when it holds a comma, quote or line break, starts with '#' or is empty.
+    """Text as is, double-quoted when it holds a comma, quote or line break, starts with '#', is empty or reads NA.
 
-    Quoting the empty string keeps it distinct from null when read back.
+    Quoting these last two keeps them distinct from null when read back.
     """
-    needs_quotes = c.rlike('[,"\r\n]') | c.startswith("#") | (c == F.lit(""))
+    needs_quotes = c.rlike('[,"\r\n]') | c.startswith("#") | c.isin("", NA, null_text)
     quoted = F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
     return F.when(c.isNull(), F.lit(null_text)).when(needs_quotes, quoted).otherwise(c)
 
@@ -238,32 +284,6 @@ def header_line(names: Sequence[str]) -> str:
     return out.getvalue()
 
 
-def _prepend(lines: list[str]):
-    """Per-partition function: the given lines, then the partition's rows.
-
-    Partitions without rows write nothing, except the first one, so that even
-    an empty table leaves a file with the preamble and header.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        first = True
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if first:
-                column = pa.array(lines, batch.schema.field(0).type)
-                yield pa.RecordBatch.from_arrays([column], schema=batch.schema)
-                first = False
-            yield batch
-        context = TaskContext.get()
-        if first and context is not None and context.partitionId() == 0:
-            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], names=["value"])
-
-    return run
-
-
 def write_annotated_csv(
     df: DataFrame,
     path: str,
@@ -298,9 +318,16 @@ def write_framed_lines(lines: DataFrame, path: str, head: Sequence[str]) -> None
     """Write text files to the new folder ``path``, each starting with ``head`` and going on with ``lines``.
 
     ``lines`` has one string column, ``value``.  Row order within a
-    partition is kept; empty partitions write no file.
+    partition is kept; empty partitions write no file, and without any rows
+    a single file holds ``head``.
     """
-    framed = lines.mapInArrow(_prepend(list(head)), "value string")
+    head_text = F.lit("\n".join(head))
+    if lines.isEmpty():
+        lines.sparkSession.range(1, numPartitions=1).select(head_text.alias("value")).write.text(path)
+        return
+    # The low 33 bits of the id count the rows of a partition, and each partition becomes a file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    framed = lines.select(F.when(first, F.concat(head_text, F.lit("\n"), F.col("value"))).otherwise(F.col("value")).alias("value"))
     framed.write.text(path)
 
 

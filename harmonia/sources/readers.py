@@ -47,10 +47,13 @@ def read_target_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_annotated_rules(spark: SparkSession, path: str, skip_lines: int = RULES_PREAMBLE_LINES) -> DataFrame:
-    """The scenario control table from annotated CSV; ``NA`` is null and ``value`` stays text."""
+    """The scenario control table from annotated CSV; ``NA`` is null and ``value`` stays text.
+
+    The table is small, so its files are read whole and text may hold line breaks.
+    """
     schema = SCHEMAS["scenario_rules"]
     df = csvio.read_annotated_csv(spark, path, skip_lines, {f.name: f.dataType for f in schema.fields},
-                                  null_value=csvio.NA)
+                                  null_value=csvio.NA, multiline=True)
     return df.select(*schema.names)
 
 

@@ -170,3 +170,40 @@ def test_empty_table_round_trip(spark, scratch):
     back = publish.read_control_table(spark, version)
     assert back.count() == 0
     assert back.columns == RULES_SCHEMA.replace(",", "").split()[::2]
+
+
+def test_any_double_and_text_survive_a_round_trip(spark, scratch):
+    # Made-up values for the test: tiny and huge numbers, line breaks, quotes and text that looks like a null.
+    numbers = [1.2345678901234567e-4, 1e-20, 5e-324, 1.7976931348623157e308, -3.3e-9, 123456789012345680.0, 0.1]
+    texts = ["two\nlines", 'quote "x"\n, and more', "NA", "", "x,NA,y", "#", None]
+    rows = [(t, "s", "u", "t", "v", "1", n, i) for i, (t, n) in enumerate(zip(texts, numbers))]
+    df = spark.createDataFrame(rows, RULES_SCHEMA).repartition(2)
+    path = os.path.join(scratch(), "rules")
+    csvio.write_annotated_csv(df, path, csvio.preamble_lines({"File": "rules.csv"}, 7))
+    assert sorted(map(tuple, readers.read_annotated_rules(spark, path).collect()), key=lambda r: r[7]) == rows
+    records = [r.value for r in csvio.annotated_data_records(spark, path, 7).collect()]
+    assert len(records) == len(rows) and all("E" not in r for r in records)
+
+
+def test_annotated_lines_are_not_shuffled(spark, scratch):
+    path = os.path.join(scratch(), "plain.csv")
+    with open(path, "w") as fh:
+        fh.write("meta\na,b\n1,x\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = csvio.read_annotated_csv(spark, path, 1, {})._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_files_that_order_columns_differently_fail(spark, scratch):
+    import pytest
+
+    folder = scratch("orders")
+    for name, text in (("a.csv", "a,b\n1,x\n"), ("b.csv", "b,a\ny,2\n")):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    with pytest.raises(Exception, match="header does not conform"):
+        csvio.read_csv(spark, folder, {"a": T.StringType(), "b": T.StringType()}).collect()

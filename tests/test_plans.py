@@ -51,3 +51,19 @@ def test_series_aggregate_is_partial_before_the_shuffle(spark, small_dir):
     text = plan_text(harmonize.build_series(p.runs, p.preset))
     assert "partial_avg" in text and "partial_count" in text
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+@pytest.mark.parametrize("name, columns", [
+    ("prepare_source", ["progress", "performance"]),
+    ("target_rows", ["vehicle_weight_category", "metric", "vehicle_detail"]),
+])
+def test_selections_reach_the_scan(spark, small_dir, name, columns):
+    from harmonia.plans import harmonize
+    from harmonia.sources.tables import load_table
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    df = jobs.prepare_source(spark, small_dir) if name == "prepare_source" else harmonize.target_selection(
+        load_table(spark, small_dir, "target_vehicles"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    pushed = " ".join(part.split("ReadSchema")[0] for part in text.split("PushedFilters")[1:])
+    assert all(column in pushed for column in columns)
