@@ -62,7 +62,7 @@ def document_lengths(blocks: DataFrame, end_id: int, type_: str = "<u2") -> Data
     )
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum("size").over(before), F.lit(0))
-    summaries = found.select("file", "block", "size", F.size("ends").alias("n"), F.element_at("ends", -1).alias("last"))
+    summaries = found.select("file", "block", "size", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
     placed = summaries.withColumn("first", first).select(
         "file",
         "block",
