@@ -38,8 +38,8 @@ LENGTH = 200
 GRAM_BYTES = 32
 # Differing runs of one anchor that are compared in one task.
 MOST_RUNS = 4096
-# Runs to compare up to which their places are sent to the documents; beyond, both are shuffled.
-BROADCAST_RUNS = 500_000
+# Runs that are put into suffix order together, at least.
+ORDERED_RUNS = 2048
 
 _VALUES = byte_values(2)
 
@@ -172,8 +172,6 @@ def _copies(rows: DataFrame, key: list[str], all_copies: bool) -> DataFrame:
 
 def _slices(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """``runs`` (doc, start, windows, anchor) with the bytes that their windows cover."""
-    if runs.count() <= BROADCAST_RUNS:
-        runs = F.broadcast(runs)
     covered = F.substring(
         F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), F.col("windows") + (length - 1)
     )
@@ -184,7 +182,7 @@ def _compared(slices: DataFrame, length: int, all_copies: bool) -> DataFrame:
     """Windows of ``slices`` that also start in another slice of their anchor, by suffix order."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor", MOST_RUNS):
+        for table in whole_groups(batches, "anchor", ORDERED_RUNS):
             table = table.sort_by([("doc", "ascending"), ("start", "ascending")])
             data, offsets = flat_texts(table["covered"])
             windows = table["windows"].to_numpy()
