@@ -36,16 +36,23 @@ class WordIds(dict):
         whole = self.tokenizer.encode(" one  two\nthree", add_special_tokens=False).ids
         if whole != [i for w in ("one", "two", "three") for i in self.tokenizer.encode(w, add_special_tokens=False).ids]:
             raise ValueError("the tokenizer doesn't encode words apart from white space")
+        # Whether ASCII words pass the first steps as lower-case letters and a mark, so that these can be skipped.
+        self.plain = self._pieces("Word") == ["word"] and self._pieces("Word,") == ["word", ","]
+
+    def _pieces(self, text: str) -> list[str]:
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        model = self.tokenizer.model
-        if any(token in text for token in self.special):
+        if self.plain and word.isalpha():
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
+        elif self.plain and word[-1:] in b",." and word[:-1].isalpha():
+            self[word] = found = self[word[:-1]] + self[word[-1:]]
+            return found
+        elif any(token in (text := word.decode("utf-8", "replace")) for token in self.special):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
-            normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
-            pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-            ids = [token.id for piece in pieces for token in model.tokenize(piece)]
+            ids = [token.id for piece in self._pieces(text) for token in self.tokenizer.model.tokenize(piece)]
         self[word] = found = np.array(ids, self.type).tobytes()
         return found
 
