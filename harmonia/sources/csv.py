@@ -21,6 +21,7 @@ import csv
 import io
 import re
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -275,7 +276,15 @@ def render_line(df: DataFrame, columns: Sequence[str] | None = None, null_text:
     An empty string is always written quoted, so it stays distinct from null.
     """
     columns = list(columns or df.columns)
-    return F.concat_ws(",", *[format_field(df, c, null_text) for c in columns])
+    fields = []
+    for double, run in groupby(columns, lambda c: isinstance(df.schema[c].dataType, T.DoubleType)):
+        if double:
+            # One expression for all neighbouring doubles, as yearly tables have many.
+            values = F.array(*[F.col(f"`{c}`") for c in run])
+            fields.append(F.array_join(F.transform(values, lambda x: format_double(x, null_text)), ","))
+        else:
+            fields += [format_field(df, c, null_text) for c in run]
+    return F.concat_ws(",", *fields)
 
 
 def header_line(names: Sequence[str]) -> str:
