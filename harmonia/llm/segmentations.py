@@ -31,7 +31,7 @@ BLANK = "▁"
 SAMPLES = 2
 SEED = 17
 # Characters of text whose words share a lattice.
-BLOCK_CHARS = 4 << 20
+BLOCK_CHARS = 1 << 20
 # Log-probability of a character that only its bytes can spell.
 SPELLED = -25.0
 
