@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -24,20 +25,20 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.llm.flat import mixed
+from harmonia.llm.flat import mixed, row_blocks
 from harmonia.llm.tables import read_table
 
 BLANK = "▁"
 SAMPLES = 2
 SEED = 17
-# Characters of text whose words share a lattice.
-BLOCK_CHARS = 1 << 20
+# Bytes of text whose words share a lattice.
+BLOCK_BYTES = 1 << 20
 # Log-probability of a character that only its bytes can spell.
 SPELLED = -25.0
 
 _WORDS = re.compile(f"{BLANK}*[^{BLANK}\n]+|\n|{BLANK}+")
 
-SAMPLED = "array<struct<ids: array<int>, log_prob: double, log_inclusion: double>>"
+SAMPLED = "doc_id bigint, sample int, ids array<int>, log_prob double, log_inclusion double, exact boolean"
 
 
 class Pieces(NamedTuple):
@@ -314,50 +315,18 @@ def _ids(piece: np.ndarray, pieces: Pieces) -> np.ndarray:
     return np.array(list(chain.from_iterable(parts)), np.int32)
 
 
-def segmentations(text: Column, key: Column, model_file: str, samples: int = SAMPLES) -> Column:
-    """An array column of up to ``samples`` distinct segmentations of each text, drawn by its ``key`` (bigint)."""
-
-    @F.arrow_udf(SAMPLED)
-    def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        pieces = load_pieces(model_file)
-        texts, keys = texts.fill_null("").to_pylist(), keys.fill_null(0).to_numpy().view(np.uint64)
-        counts, ids, scores = [0], [], []
-        first = 0
-        while first < len(texts):
-            last, size = first + 1, len(texts[first])
-            while last < len(texts) and size + len(texts[last]) <= BLOCK_CHARS:
-                size += len(texts[last])
-                last += 1
-            for rows in sample_texts(texts[first:last], keys[first:last], pieces, samples):
-                counts.append(counts[-1] + len(rows))
-                ids += [row[0] for row in rows]
-                scores += [row[1:] for row in rows]
-            first = last
-        offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-        rows = pa.StructArray.from_arrays(
-            [
-                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))),
-                pa.array([s[0] for s in scores], pa.float64()),
-                pa.array([s[1] for s in scores], pa.float64()),
-            ],
-            ["ids", "log_prob", "log_inclusion"],
-        )
-        return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), rows)
-
-    return sample(text, key)
+def spelled_text(ids: np.ndarray, pieces: Pieces) -> str:
+    """The text that piece ids spell."""
+    return b"".join(map(pieces.spelling.__getitem__, ids.tolist())).removeprefix(b" ").decode("utf-8", "replace")
 
 
 def decoded(ids: Column, model_file: str) -> Column:
-    """The text that piece ids spell; null ids give null."""
+    """The text that an array of piece ids spells; null ids give null."""
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        spelling = load_pieces(model_file).spelling
-        out = []
-        for row in ids:
-            text = b"".join(map(spelling.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else None
-            out.append(text and text.removeprefix(b" ").decode("utf-8", "replace"))
-        return pa.array([None if x is None else x or "" for x in out], pa.string())
+        pieces = load_pieces(model_file)
+        return pa.array([spelled_text(x.values.to_numpy(), pieces) if x.is_valid else None for x in ids], pa.string())
 
     return decode(ids)
 
@@ -371,12 +340,31 @@ def sampled_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPL
     has fewer rows; null and empty texts have one without ids.  Blanks stay as they
     are, and a text that holds U+2581 itself decodes with a space there.
     """
-    rows = docs.select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), segmentations(F.col("text"), F.col("doc_id"), model_file, samples).alias("found")
-    ).select("doc_id", "text", F.posexplode("found").alias("sample", "found"))
-    return rows.select(
-        "doc_id", "sample", "found.*", (decoded(F.col("found.ids"), model_file) == F.col("text")).alias("exact")
-    )
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = load_pieces(model_file)
+        for batch in batches:
+            for first, last, _, _ in row_blocks(batch.column(1), BLOCK_BYTES):
+                docs_, texts = (column.slice(first, last - first) for column in batch.columns)
+                texts = texts.fill_null("").to_pylist()
+                found = sample_texts(texts, docs_.fill_null(0).to_numpy().view(np.uint64), pieces, samples)
+                counts = [len(rows) for rows in found]
+                rows = [row for rows in found for row in rows]
+                text_of = np.repeat(np.arange(len(texts)), counts)
+                offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in rows)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        docs_.take(pa.array(text_of)),
+                        pa.array([i for n in counts for i in range(n)], pa.int32()),
+                        pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([ids for ids, _, _ in rows]))),
+                        pa.array([log_prob for _, log_prob, _ in rows], pa.float64()),
+                        pa.array([inclusion for _, _, inclusion in rows], pa.float64()),
+                        pa.array([spelled_text(ids, pieces) == texts[i] for (ids, _, _), i in zip(rows, text_of)]),
+                    ],
+                    ["doc_id", "sample", "ids", "log_prob", "log_inclusion", "exact"],
+                )
+
+    return docs.select("doc_id", "text").mapInArrow(sample, SAMPLED)
 
 
 def document_segmentations(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
