@@ -32,7 +32,7 @@ BLANK = "▁"
 SAMPLES = 2
 SEED = 17
 # Bytes of text whose words share a lattice.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 2 << 20
 # Log-probability of a character that only its bytes can spell.
 SPELLED = -25.0
 
