@@ -6,8 +6,8 @@ with Gumbel noise and taking the k largest.  The search never lists paths: a set
 of paths has the perturbed value of its best one, drawn from the set's total mass.
 Best first, a set gives up its best path and is split by where others leave that
 path; their values are drawn below it.  Pieces don't cross from a letter to a
-following blank, so the lattice falls apart into words, and each distinct word of
-a block of texts is built once.
+following blank, so the lattice falls apart into words, and a task keeps those it
+has built for the texts that follow.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ from harmonia.llm.tables import read_table
 BLANK = "▁"
 SAMPLES = 2
 SEED = 17
-# Bytes of text whose words share a lattice.
-BLOCK_BYTES = 1 << 20
+# Bytes of text that are sampled together.
+BLOCK_BYTES = 1 << 19
+# Characters of distinct words that a task keeps the lattice of before it starts anew.
+MOST_PLACES = 800_000
 # Log-probability of a character that only its bytes can spell.
 SPELLED = -25.0
 
@@ -49,7 +51,7 @@ class Pieces(NamedTuple):
     piece: np.ndarray
     log_prob: np.ndarray
     byte_ids: np.ndarray
-    spelling: list[bytes]
+    spelling: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -75,7 +77,8 @@ def load_pieces(model_file: str) -> Pieces:
         piece[node] = i
     keys = np.array([node << 21 | char for node, char in trie], np.int64)
     order = np.argsort(keys)
-    spelling = [
+    spelling = np.empty(n, object)
+    spelling[:] = [
         bytes([int(name[3:5], 16)]) if byte else b"" if model.is_control(i) else name.replace(BLANK, " ").encode()
         for i, (name, byte) in enumerate(zip(names, is_byte))
     ]
@@ -151,8 +154,46 @@ def build_lattice(words: list[str], pieces: Pieces) -> Lattice:
         mass[here[head]] = top + np.log(total)
         share[arcs] = weight / total[of]
     running = np.cumsum(share)
-    before = np.append(0, running)[first[start]]
-    return Lattice(ends - sizes, end_of, first, start, stop, piece, share, np.minimum(running - before, 1))
+    reach = np.minimum(running - np.append(0, running)[first[start]], 1)
+    places = (x.astype(np.int32) for x in (ends - sizes, end_of, first, start, stop, piece))
+    return Lattice(*places, share, reach.astype(np.float32))
+
+
+class Words(dict):
+    """The numbers of the words met so far, and their common lattice."""
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
+        self.lattice = build_lattice([], pieces)
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+    def numbered(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The numbers of the words of each text, all of them in the lattice."""
+        if len(self.lattice.end_of) > MOST_PLACES:
+            self.clear()
+            self.lattice = build_lattice([], self.pieces)
+        numbers = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in texts]
+        if self.new:
+            self.lattice = _end_to_end(self.lattice, build_lattice(self.new, self.pieces))
+            self.new = []
+        return numbers
+
+
+def _end_to_end(one: Lattice, other: Lattice) -> Lattice:
+    """The lattice of the words of ``one`` and then those of ``other``."""
+    places, arcs = np.int32(len(one.end_of)), np.int32(len(one.start))
+    return Lattice(
+        *(np.concatenate([a, b + places]) for a, b in ((one.words, other.words), (one.end_of, other.end_of))),
+        np.concatenate([one.first[:-1], other.first + arcs]),
+        *(np.concatenate([a, b + places]) for a, b in ((one.start, other.start), (one.stop, other.stop))),
+        *(np.concatenate(x) for x in zip(one[5:], other[5:])),
+    )
 
 
 def _uniform(key: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -241,13 +282,10 @@ class _Search:
         return arc
 
 
-def sample_texts(texts: list[str], keys: np.ndarray, pieces: Pieces, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
+def sample_texts(texts: list[str], keys: np.ndarray, known: Words, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text its sampled segmentations: ids, log-probability and log-probability of being among the samples."""
-    split = [_WORDS.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
-    number = dict.fromkeys(chain.from_iterable(split))
-    number = dict(zip(number, range(len(number))))
-    words = [np.fromiter(map(number.__getitem__, x), np.int64, len(x)) for x in split]
-    lattice = build_lattice(list(number), pieces)
+    words = known.numbered([_WORDS.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts])
+    lattice, pieces = known.lattice, known.pieces
     searches = [_Search(w, k) for w, k in zip(words, mixed(keys + np.uint64(SEED)))]
     roots = _gumbel(_uniform(mixed(keys + np.uint64(SEED)), np.zeros(len(keys), np.int64)))
     none = np.zeros(0, np.int64)
@@ -317,7 +355,7 @@ def _ids(piece: np.ndarray, pieces: Pieces) -> np.ndarray:
 
 def spelled_text(ids: np.ndarray, pieces: Pieces) -> str:
     """The text that piece ids spell."""
-    return b"".join(map(pieces.spelling.__getitem__, ids.tolist())).removeprefix(b" ").decode("utf-8", "replace")
+    return b"".join(pieces.spelling[ids].tolist()).removeprefix(b" ").decode("utf-8", "replace")
 
 
 def decoded(ids: Column, model_file: str) -> Column:
@@ -343,11 +381,12 @@ def sampled_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPL
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model_file)
+        known = Words(pieces)
         for batch in batches:
             for first, last, _, _ in row_blocks(batch.column(1), BLOCK_BYTES):
                 docs_, texts = (column.slice(first, last - first) for column in batch.columns)
                 texts = texts.fill_null("").to_pylist()
-                found = sample_texts(texts, docs_.fill_null(0).to_numpy().view(np.uint64), pieces, samples)
+                found = sample_texts(texts, docs_.fill_null(0).to_numpy().view(np.uint64), known, samples)
                 counts = [len(rows) for rows in found]
                 rows = [row for rows in found for row in rows]
                 text_of = np.repeat(np.arange(len(texts)), counts)

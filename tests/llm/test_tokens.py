@@ -108,12 +108,23 @@ def test_samples_follow_the_lattice_without_replacement():
     exact = dict(paths(0))
     assert math.isclose(sum(exact.values()), 1)
     n = 4000
-    found = segmentations.sample_texts(["thes"] * n, np.arange(n, dtype=np.uint64), pieces, 2)
+    found = segmentations.sample_texts(["thes"] * n, np.arange(n, dtype=np.uint64), segmentations.Words(pieces), 2)
     for rank in (0, 1):
         seen = Counter(tuple(rows[rank][0].tolist()) for rows in found)
         for path, share in exact.items():
             if rank:
                 share = sum(exact[o] * share / (1 - exact[o]) for o in exact if o != path)
             assert abs(seen[path] / n - share) < 4 * math.sqrt(share * (1 - share) / n) + 1e-3
-    every = segmentations.sample_texts(["thes"], np.zeros(1, np.uint64), pieces, 50)[0]
+    every = segmentations.sample_texts(["thes"], np.zeros(1, np.uint64), segmentations.Words(pieces), 50)[0]
     assert {tuple(ids.tolist()) for ids, _, _ in every} == set(exact)
+
+
+def test_known_words_do_not_change_samples(monkeypatch):
+    monkeypatch.setattr(segmentations, "MOST_PLACES", 30)
+    pieces = segmentations.load_pieces(segmentations.default_model())
+    known = segmentations.Words(pieces)
+    for i, text in enumerate(["one two one", "", "three two \u4e00\U0001f600", "one  more, two\nlines", "three"]):
+        key = np.array([i], np.uint64)
+        kept, fresh = (segmentations.sample_texts([text], key, words, 3)[0] for words in (known, segmentations.Words(pieces)))
+        assert [ids.tolist() for ids, _, _ in kept] == [ids.tolist() for ids, _, _ in fresh]
+        assert all(segmentations.spelled_text(ids, pieces) == text for ids, _, _ in kept)
