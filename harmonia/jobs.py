@@ -9,12 +9,13 @@ this module only wires inputs to plans.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from harmonia.functions.vocab import DEFAULT_PRESET, VehiclePreset
 from harmonia.operators.relational import clone_category
-from harmonia.plans import checks, crosswalk, harmonize, publish, scenarios
+from harmonia.plans import checks, crosswalk, freight, harmonize, publish, reviews, scenarios
 from harmonia.session import stage, work_path
 from harmonia.sources.tables import Tables
 
@@ -134,6 +135,26 @@ def sim_grid(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT
     return harmonize.series_grid(p.runs, p.preset)
 
 
+def freight_series(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+    """Dense yearly truck series per progress case on the model-year grid."""
+    t = Tables(spark, data_dir)
+    xwalk = crosswalk.freight_crosswalk(t.detail_map, t.freight_tech_map)
+    return freight.freight_series(t.sim_trucks, xwalk, t.price_index, preset)
+
+
+def masked_gaps(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+    """Series years that failed runs blank out, with the filled value and the mean of good runs."""
+    p = Pipeline(spark, data_dir, preset)
+    return reviews.masked_gaps(p.runs, p.series, p.preset)
+
+
+def series_vintages(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+    """Each simulation mean as of the end of every export month."""
+    p = Pipeline(spark, data_dir, preset)
+    runs = harmonize.select_runs(p.t.sim_vehicles, p.crosswalk, p.t.price_index, p.preset, keep=["exported_at"])
+    return reviews.series_vintages(runs, p.preset)
+
+
 def normalize_target(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Published target reduced to light-duty price and intensity per scenario."""
     return Pipeline(spark, data_dir, preset).target
@@ -228,6 +249,13 @@ def control_table_frame(spark: SparkSession, data_dir: str, preset: VehiclePrese
     return Pipeline(spark, data_dir, preset).control
 
 
+def scenario_values(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+    """Cost and intensity that each scenario will use: published assumptions times published factors."""
+    p = Pipeline(spark, data_dir, preset)
+    table = harmonize.assumptions_table(p.t.base_assumptions, p.wide)
+    return reviews.scenario_values(table, p.target_factors, p.t.size_class_map, p.preset)
+
+
 # ---- reports and checks ---------------------------------------------------------
 
 def repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,6 +401,19 @@ def assumptions_table(
     return publish.read_assumptions_table(spark, version)
 
 
+def high_progress_splice(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, preset: VehiclePreset = DEFAULT_PRESET
+) -> DataFrame:
+    """Publish an assumptions table of High-progress history and Advanced target values, apart from the usual one."""
+    high = replace(
+        preset,
+        progress_cases=(preset.high_progress,),
+        baseline_progress=preset.high_progress,
+        baseline_scenario=preset.advanced_scenario,
+    )
+    return assumptions_table(spark, data_dir, out_path or published_path(spark, "high_progress_splice", data_dir), high)
+
+
 def control_table(
     spark: SparkSession, data_dir: str, out_path: str | None = None, preset: VehiclePreset = DEFAULT_PRESET
 ) -> DataFrame:

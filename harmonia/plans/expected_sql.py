@@ -453,3 +453,58 @@ SELECT s.study, count(*) AS n_rows, min(f.first_export) AS first_export,
        max((epoch_us(s.exported_at) - epoch_us(f.first_export)) / 86400000000.0) AS max_delay_days
 FROM sim_vehicles s JOIN f ON s.study = f.study
 GROUP BY s.study"""
+
+# ---- trucks, reviews and the high-progress table ------------------------------------
+
+HIGH_PROGRESS_SPLICE = ASSUMPTIONS_TABLE.replace("'Low'", "'High'").replace("'Mid'", "'Advanced'")
+
+FREIGHT_SERIES = _with(DEFLATE, f"freight AS ({FREIGHT_CROSSWALK})", """prepared AS (
+  SELECT s.progress, s.model_year,
+         CASE WHEN gross_weight_t <= 3.5 THEN 'Truck (0-3.5t)' WHEN gross_weight_t <= 16 THEN 'Truck (3.5-16t)'
+              WHEN gross_weight_t > 16 THEN 'Truck (>16t)' END AS size_class,
+         x.technology, x.sector, s.msrp_2023usd * (SELECT f23 FROM deflate) AS price, s.fe_mpgge, s.elec_wh_per_mile
+  FROM sim_trucks s JOIN freight x ON s.powertrain IS NOT DISTINCT FROM x.powertrain
+  WHERE s.progress IN ('Low', 'High') AND s.performance = 'Base')""",
+    *[cte.replace("'LDV_4W'", "'Truck'") for cte in SERIES[len(PREPARED):]]) + f"SELECT {_PKS}, year, value FROM series"
+
+_INTENSITY = ("CASE WHEN fuel = 'Electricity' THEN elec_wh_per_mile * 0.0036::DOUBLE / 1.60934::DOUBLE ELSE "
+              + _economy_intensity("fe_mpgge") + " END")
+
+MASKED_GAPS = _with(*SERIES, f"""run_values AS (
+  SELECT * EXCLUDE (price, fe_mpgge, elec_wh_per_mile), 'Capital costs (purchase)' AS variable, price AS value FROM measures
+  UNION ALL SELECT * EXCLUDE (price, fe_mpgge, elec_wh_per_mile), 'Capital costs (other)', price * 0.09::DOUBLE FROM measures
+  UNION ALL SELECT * EXCLUDE (price, fe_mpgge, elec_wh_per_mile), 'intensity', {_INTENSITY} FROM measures)""", f"""cells AS (
+  SELECT {_PKS}, year, count(*) AS n_rows, count(*) - count(value) AS n_failed, avg(value) AS good_mean
+  FROM run_values GROUP BY ALL HAVING count(value) < count(*))""") + f"""SELECT c.*, s.value AS filled_value
+FROM cells c LEFT JOIN series s ON {_nse('c', 's', [*_PK, 'year'])}"""
+
+SERIES_VINTAGES = _with(*PREPARED[:-2], PREPARED[-2].replace("s.run_id,", "s.run_id, s.exported_at,"), """exported AS (
+  SELECT * FROM prep0 UNION ALL SELECT * REPLACE ('Light Truck and SUV' AS size_class) FROM prep0 WHERE size_class = 'Large Car')""",
+    f"""run_values AS (
+  SELECT *, {_fuel('technology')} AS fuel FROM exported)""", f"""long_values AS (
+  SELECT progress, size_class, technology, 'Capital costs (purchase)' AS variable, model_year,
+         date_trunc('month', exported_at)::DATE AS vintage, price AS value FROM run_values
+  UNION ALL SELECT progress, size_class, technology, 'intensity', model_year, date_trunc('month', exported_at)::DATE, {_INTENSITY}
+  FROM run_values)""", """months AS (
+  SELECT progress, size_class, technology, variable, model_year, vintage, count(*) AS n_new FROM long_values GROUP BY ALL)""",
+    f"""vintages AS (
+  SELECT m.progress, m.size_class, m.technology, m.variable, m.model_year, m.vintage, m.n_new, count(*) AS n_runs,
+         {_strict_avg('v.value')} AS value
+  FROM months m JOIN long_values v
+    ON {_nse('m', 'v', ['progress', 'size_class', 'technology', 'variable', 'model_year'])} AND v.vintage <= m.vintage
+  GROUP BY ALL)""") + """SELECT *, value / NULLIF(lag(value) OVER (
+  PARTITION BY progress, size_class, technology, variable, model_year ORDER BY vintage), 0) AS ratio FROM vintages"""
+
+SCENARIO_VALUES = _with(*WIDE, *[cte for cte in TARGET_FACTORS if cte not in WIDE], f"""published AS (
+  SELECT * FROM base_assumptions b WHERE NOT EXISTS (SELECT 1 FROM wide w WHERE {_BASE_MATCH})
+  UNION ALL SELECT {BASE_KEYS}, {YEAR_COLS} FROM wide)""", f"""cells AS (
+  SELECT * FROM (SELECT * FROM published WHERE ucd_region = 'USA' AND mode = 'LDV_4W'
+    AND variable IN ('intensity', 'Capital costs (purchase)')) UNPIVOT INCLUDE NULLS (base_value FOR y IN ({YEAR_COLS})))""") + """
+SELECT n.scenario, c.ucd_sector, c.size_class, h.rev_size_class AS subsector, c.ucd_technology, c.ucd_fuel, c.variable, c.unit,
+       c.y[2:]::INTEGER AS year, c.base_value,
+       CASE n.scenario WHEN 'HiTech' THEN f.factor_advanced ELSE f.factor_conservative END AS adj_factor,
+       c.base_value * coalesce(CASE n.scenario WHEN 'HiTech' THEN f.factor_advanced ELSE f.factor_conservative END, 1) AS value
+FROM cells c CROSS JOIN (VALUES ('HiTech'), ('IRA')) n(scenario)
+LEFT JOIN hier h ON c.size_class = h.size_class
+LEFT JOIN target_factors f ON f.year = c.y[2:]::INTEGER AND f.subsector = h.rev_size_class AND f.technology = c.ucd_technology
+  AND f.variable = CASE c.variable WHEN 'intensity' THEN 'coefficient' ELSE 'input.cost' END"""

@@ -22,6 +22,8 @@ on the number of categories, not on the number of runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,11 @@ PAIR_KEYS = ["size_class", "technology", "variable", "year"]
 
 
 def select_runs(
-    sim: DataFrame, crosswalk: DataFrame, price_index: DataFrame, preset: VehiclePreset = DEFAULT_PRESET
+    sim: DataFrame,
+    crosswalk: DataFrame,
+    price_index: DataFrame,
+    preset: VehiclePreset = DEFAULT_PRESET,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Selected simulation runs with 2005-dollar prices, technologies and size classes.
 
@@ -57,6 +63,7 @@ def select_runs(
     powertrain is in the crosswalk (one row per matching crosswalk row).  No
     light-truck copy yet: the series are averaged first and copied after,
     which gives the same values with far fewer rows in the aggregation.
+    ``keep`` names further columns of ``sim`` to carry along.
     """
     runs = sim.where(
         F.col("progress").isin(list(preset.progress_cases)) & (F.col("performance") == F.lit(preset.performance))
@@ -74,6 +81,7 @@ def select_runs(
         (F.col("msrp_2023usd") * factor).alias("price"),
         "fe_mpgge",
         "elec_wh_per_mile",
+        *keep,
     )
     return mapped
 
@@ -86,7 +94,9 @@ def prepare_source(
     return clone_category(runs, "size_class", preset.large_class, preset.truck_class)
 
 
-def series_measures(prepared: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+def series_measures(
+    prepared: DataFrame, preset: VehiclePreset = DEFAULT_PRESET, keep: Sequence[str] = ()
+) -> DataFrame:
     """Per-run rows of the three series variables' inputs, with the series keys."""
     fuel = X.classify_fuel("technology")
     electric = F.col("fuel") == F.lit("Electricity")
@@ -105,9 +115,11 @@ def series_measures(prepared: DataFrame, preset: VehiclePreset = DEFAULT_PRESET)
         "price",
         "fe_mpgge",
         "elec_wh_per_mile",
+        *keep,
     ).select(
         *PROGRESS_SERIES_KEYS[:-1],
         "year",
+        *keep,
         F.col("price").alias("purchase"),
         X.other_cost("price").alias("other"),
         intensity.alias("intensity"),

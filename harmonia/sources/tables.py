@@ -41,6 +41,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("notes", S),
         ("exported_at", T.TimestampType()),
     ),
+    "sim_trucks": _schema(
+        ("run_id", L),
+        ("model_year", I),
+        ("vehicle_class", S),
+        ("gross_weight_t", D),
+        ("powertrain", S),
+        ("progress", S),
+        ("performance", S),
+        ("msrp_2023usd", D),
+        ("fe_mpgge", D),
+        ("elec_wh_per_mile", D),
+        ("exported_at", T.TimestampType()),
+    ),
     "target_vehicles": _schema(
         ("vehicle_weight_category", S),
         ("scenario", S),

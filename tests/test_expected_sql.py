@@ -55,6 +55,11 @@ CASES = {
     "fill_base_gaps": R.FILL_BASE_GAPS,
     "base_parent_means": R.BASE_PARENT_MEANS,
     "late_exports": R.LATE_EXPORTS,
+    "freight_series": R.FREIGHT_SERIES,
+    "high_progress_splice": R.HIGH_PROGRESS_SPLICE,
+    "masked_gaps": R.MASKED_GAPS,
+    "scenario_values": R.SCENARIO_VALUES,
+    "series_vintages": R.SERIES_VINTAGES,
 }
 
 
