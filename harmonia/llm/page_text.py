@@ -1,8 +1,9 @@
 """Main text of web pages, with the templates of their sites removed.
 
-Every element of a page is hashed with all it holds.  A subtree that many pages
-of a host share, outside the marked article, belongs to the site's template and
+Every element of a page is hashed with all it holds.  A subtree outside the marked
+article that a good share of a host's pages have belongs to the site's template and
 goes, as do elements that name themselves menus, footers, adverts and the like.
+Pages of equal content count once, so a text that is published again stays.
 What is left is the main text; where a page marks an article, only that is meant.
 """
 
@@ -21,8 +22,9 @@ from pyspark.sql import types as T
 from harmonia.llm.tables import read_table
 from harmonia.session import stage
 
-# Pages of a host that must share a subtree.
+# Pages of a host, different in content, that must share a subtree: so many, and such a part of them all.
 TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.25
 # Pages with template parts up to which their list is sent to all tasks; beyond, pages are shuffled.
 BROADCAST_PAGES = 200_000
 
@@ -121,39 +123,42 @@ class _Page(HTMLParser):
         return [(at, text) for at, parts in self.blocks if (text := " ".join("".join(parts).split()))]
 
     def subtrees(self) -> np.ndarray:
-        """A hash of each element with all it holds, 0 for those without text, in the article, or most of the page."""
+        """A hash of each element with all it holds, 0 for those without text, in the article, or dropped anyway."""
         held = [xxhash.xxh64(tag) for tag, *_ in self.elements]
-        size = [0] * len(self.elements)
+        full = [False] * len(self.elements)
         for at, text in self.texts():
             held[at].update(text)
-            size[at] += len(text)
+            full[at] = True
         found = np.zeros(len(held), np.int64)
         for i in range(len(held) - 1, 0, -1):
-            _, parent, _, main = self.elements[i]
+            _, parent, dropped, main = self.elements[i]
             digest = held[i].digest()
             held[parent].update(digest)
-            size[parent] += size[i]
-            if size[i] and not main:
+            full[parent] = full[parent] or full[i]
+            if full[i] and not main and not dropped:
                 found[i] = int.from_bytes(digest, "little", signed=True)
-        whole = size[0] - sum(size[i] for i in range(1, len(held)) if self.elements[i][2] and not self.elements[self.elements[i][1]][2])
-        found[[i for i in range(len(held)) if not self.elements[i][2] and 2 * size[i] > whole]] = 0
         return found
 
-    def main_text(self, templates: frozenset[int]) -> str:
+    def main_text(self, templates: frozenset[int] = frozenset()) -> str:
         gone = [dropped for _, _, dropped, _ in self.elements]
+        blocks = [(at, text) for at, text in self.texts() if not gone[at]]
+        marked = any(self.elements[at][3] for at, _ in blocks)
         if templates:
             for i, subtree in enumerate(self.subtrees().tolist()):
                 gone[i] = gone[i] or subtree in templates or i > 0 and gone[self.elements[i][1]]
-        blocks = [(self.elements[at][3], text) for at, text in self.texts() if not gone[at]]
-        marked = any(main for main, _ in blocks)
-        return "\n\n".join(text for main, text in blocks if main or not marked)
+        return "\n\n".join(text for at, text in blocks if not gone[at] and (self.elements[at][3] or not marked))
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+@F.arrow_udf(T.StructType().add("content", T.LongType()).add("found", T.ArrayType(T.LongType())))
 def _subtrees(pages: pa.Array) -> pa.Array:
-    found = [np.setdiff1d(_Page(html.as_py() or "").subtrees(), [0]) for html in pages]
+    contents, found = [], []
+    for html in pages:
+        page = _Page(html.as_py() or "")
+        contents.append(xxhash.xxh64_intdigest(page.main_text()))
+        found.append(np.setdiff1d(page.subtrees(), [0]))
     offsets = np.cumsum([0, *map(len, found)])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+    return pa.StructArray.from_arrays([pa.array(np.array(contents, np.uint64).view(np.int64)), lists], ["content", "found"])
 
 
 @F.arrow_udf(T.StringType())
@@ -168,13 +173,28 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit(""))
 
 
-def site_templates(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """The subtrees of each page that at least ``least_pages`` pages of its host hold: page, templates."""
-    held = stage(
-        pages.select(F.col("page_id").alias("page"), host_of(F.col("url")).alias("host"), _subtrees("html").alias("found")),
+def site_templates(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, least_share: float = TEMPLATE_SHARE) -> DataFrame:
+    """The subtrees of each page that belong to the template of its host: page, templates.
+
+    At least ``least_pages`` pages of the host hold them, and ``least_share`` of all its
+    pages.  Pages of one host with the same main text, templates included, count as one.
+    """
+    parsed = stage(
+        pages.select(F.col("page_id").alias("page"), host_of(F.col("url")).alias("host"), _subtrees("html").alias("parts")),
         "subtrees",
-    ).select("page", "host", F.explode("found").alias("subtree"))
-    shared = held.groupBy("host", "subtree").count().where(F.col("count") >= least_pages).drop("count")
+    ).select("page", "host", "parts.*")
+    different = parsed.groupBy("host", "content").agg(F.min("found").alias("found"))
+    least = different.groupBy("host").agg(F.greatest(F.lit(least_pages), F.count("*") * least_share).alias("least"))
+    shared = (
+        different.select("host", F.explode("found").alias("subtree"))
+        .groupBy("host", "subtree")
+        .count()
+        .where(F.col("count") >= least_pages)
+        .join(least, "host")
+        .where(F.col("count") >= F.col("least"))
+        .select("host", "subtree")
+    )
+    held = parsed.select("page", "host", F.explode("found").alias("subtree"))
     return held.join(shared, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("templates"))
 
 
@@ -183,7 +203,7 @@ def main_texts(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame
 
     Character references are decoded, and white space inside a block becomes one
     space.  Null, empty and wholly removed pages have an empty text; pages without a
-    host share one; repeated pages count as often as they occur.  Other columns stay, but for one named text.
+    host share one.  Other columns stay, but for one named text.
     """
     templates = stage(site_templates(pages, least_pages), "templates")
     if templates.count() <= BROADCAST_PAGES:

@@ -45,6 +45,19 @@ def test_copied_articles_are_no_template(spark):
     assert found[0] == "The same text on many pages" and found[9] == "Another text on many pages"
 
 
+def test_copies_of_several_paragraphs_stay(spark):
+    paragraphs = ["The first of three paragraphs", "The second one, about as long", "And the third of this article"]
+    copy = page(f"<div>{''.join(f'<p>{p}</p>' for p in paragraphs)}</div>")
+    found = texts(spark, [(i, SITE.format(i), copy, 0) for i in range(6)])
+    assert found[5] == "\n\n".join(paragraphs)
+
+
+def test_a_heading_on_few_pages_of_a_large_site_stays(spark):
+    body = "<div><p>On every page</p></div><h2>{1}</h2><p>Text of story {0}, which is long.</p>"
+    rows = [(i, SITE.format(i), page(body.format(i, "Results" if i < 6 else f"Part {i}")), 0) for i in range(40)]
+    assert texts(spark, rows)[2] == "Results\n\nText of story 2, which is long."
+
+
 @pytest.mark.parametrize("tile_rows", [2048, 16])
 def test_vector_links(spark, tile_rows, monkeypatch):
     monkeypatch.setattr(near_vectors, "TILE_ROWS", tile_rows)
