@@ -1,7 +1,7 @@
 """Main text of web pages, with the templates of their sites removed.
 
-Every element of a page is hashed with all it holds.  A subtree outside the marked
-article that a good share of a host's pages have belongs to the site's template and
+Every element of a page is hashed with all it holds.  A subtree that half of
+a host's pages have, inside a marked article too, belongs to the site's template and
 goes, as do elements that name themselves menus, footers, adverts and the like.
 Pages of equal content count once, so a text that is published again stays.
 What is left is the main text; where a page marks an article, only that is meant.
@@ -24,7 +24,7 @@ from harmonia.session import stage
 
 # Pages of a host, different in content, that must share a subtree: so many, and such a part of them all.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.25
+TEMPLATE_SHARE = 0.5
 # Pages with template parts up to which their list is sent to all tasks; beyond, pages are shuffled.
 BROADCAST_PAGES = 200_000
 
@@ -123,7 +123,7 @@ class _Page(HTMLParser):
         return [(at, text) for at, parts in self.blocks if (text := " ".join("".join(parts).split()))]
 
     def subtrees(self) -> np.ndarray:
-        """A hash of each element with all it holds, 0 for those without text, in the article, or dropped anyway."""
+        """A hash of each element with all it holds, 0 for those without text or dropped anyway."""
         held = [xxhash.xxh64(tag) for tag, *_ in self.elements]
         full = [False] * len(self.elements)
         for at, text in self.texts():
@@ -131,11 +131,11 @@ class _Page(HTMLParser):
             full[at] = True
         found = np.zeros(len(held), np.int64)
         for i in range(len(held) - 1, 0, -1):
-            _, parent, dropped, main = self.elements[i]
+            _, parent, dropped, _ = self.elements[i]
             digest = held[i].digest()
             held[parent].update(digest)
             full[parent] = full[parent] or full[i]
-            if full[i] and not main and not dropped:
+            if full[i] and not dropped:
                 found[i] = int.from_bytes(digest, "little", signed=True)
         return found
 

@@ -38,6 +38,14 @@ def test_templates_are_found_by_host(spark):
     assert found[10].startswith("Follow our channel")
 
 
+def test_templates_inside_articles_go(spark):
+    body = "<p>Around it</p><article><h1>Story {0}</h1><p>Text of story {0}.</p><div><p>Follow our channel</p></div></article>"
+    rows = [(i, SITE.format(i), page(body.format(i)), 0) for i in range(6)]
+    rows += [(6, SITE.format(6), page("<p>Around it</p><article><div><p>Follow our channel</p></div></article>"), 0)]
+    found = texts(spark, rows)
+    assert found[3] == "Story 3\n\nText of story 3." and found[6] == ""
+
+
 def test_copied_articles_are_no_template(spark):
     rows = [(i, SITE.format(i), page("<article><p>The same text on many pages</p></article>"), 0) for i in range(8)]
     rows += [(i, SITE.format(i), page("<div><p>Another text on many pages</p></div>"), 0) for i in range(8, 16)]
