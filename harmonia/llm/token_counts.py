@@ -12,23 +12,47 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harmonia.session import stage
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+# Bytes that one task reads, about, where there are more than a few for each core.
+TASK_BYTES = 1 << 27
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that a path or URI of Spark's lies in, and the path there."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:") :].lstrip("/")
+    return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
 
 
 def blocks_of_files(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The flat files of a folder as rows of file, block (from 0) and ids, each of up to 2 GB."""
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
-    block = F.explode(F.sequence(F.lit(0), F.ceil(F.col("length") / block_bytes).cast("int") - 1))
-    return files.select(F.col("path").alias("file"), "content", block.alias("block")).select(
-        "file",
-        F.col("block").cast("long").alias("block"),
-        F.substring("content", F.col("block") * block_bytes + 1, F.lit(block_bytes)).alias("ids"),
-    )
+    """The flat files of a folder, of any size, as rows of file, block (from 0) and ids.
+
+    Only names and lengths are listed at first; each task then reads its own byte
+    ranges, so all machines must reach the folder.
+    """
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length").where("length > 0")
+    total = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    last = F.ceil(F.col("length") / block_bytes) - 1
+    ranges = files.select("file", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, block in zip(*(column.to_pylist() for column in batch.columns)):
+                system, place = file_system(file)
+                with system.open_input_file(place) as opened:
+                    ids = opened.read_at(block_bytes, block * block_bytes)
+                yield pa.record_batch(
+                    {"file": pa.array([file]), "block": pa.array([block], pa.int64()), "ids": pa.array([ids], pa.binary())}
+                )
+
+    return ranges.repartition(tasks, "file", "block").mapInArrow(read, "file string, block bigint, ids binary")
 
 
 def document_lengths(blocks: DataFrame, end_id: int, type_: str = "<u2") -> DataFrame:

@@ -81,6 +81,19 @@ def test_flat_files_are_read_in_blocks(spark, scratch):
     assert [r.n_tokens for r in token_counts.document_lengths(blocks, 9).orderBy("document").collect()] == [3, 2]
 
 
+def test_flat_files_of_more_than_2_gb(spark, scratch):
+    folder = scratch("large flat")
+    size = (1 << 31) + 6
+    with open(os.path.join(folder, "one.bin"), "wb") as file:
+        file.truncate(size)  # without contents, it takes no room
+        file.seek(size - 4)
+        file.write(np.array([9, 3], "<u2").tobytes())
+    blocks = token_counts.blocks_of_files(spark, folder, 1 << 22)
+    assert blocks.rdd.getNumPartitions() > 1
+    found = token_counts.document_lengths(blocks, 9).orderBy("document").collect()
+    assert [(r.n_tokens, r.ended) for r in found] == [(size // 2 - 1, True), (1, False)]
+
+
 def test_segmentations_decode_and_differ(docs):
     rows = segmentations.sampled_segmentations(docs, segmentations.default_model(), 3).collect()
     by_doc: dict[int, list] = {}
