@@ -183,6 +183,8 @@ def _compared(slices: DataFrame, length: int, all_copies: bool) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor", ORDERED_RUNS):
+            # Rows that share a doc_id bring the same slice several times.
+            table = table.group_by(["doc", "start", "windows", "covered"], use_threads=False).aggregate([])
             table = table.sort_by([("doc", "ascending"), ("start", "ascending")])
             data, offsets = flat_texts(table["covered"])
             windows = table["windows"].to_numpy()

@@ -55,9 +55,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes), bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the fingerprint of each text as a signed bigint; no words give 0."""
-
+def _fingerprint(shingle_words: int):
     @F.arrow_udf("bigint")
     def of_texts(texts: pa.Array) -> pa.Array:
         found = [
@@ -67,7 +65,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         ]
         return pa.array(np.array(found, np.uint64).view(np.int64))
 
-    return docs.select("doc_id", of_texts("text").alias("fingerprint"))
+    return of_texts
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id`` and the fingerprint of each text as a signed bigint; no words give 0."""
+    return docs.select("doc_id", _fingerprint(shingle_words)("text").alias("fingerprint"))
 
 
 def error_patterns(radius: int) -> list[list[int]]:
@@ -170,6 +173,20 @@ def _linked(table: pa.Table, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return nodes, labels
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every row, and for each fingerprint the first of its group: doc_id and fingerprint."""
+    prints = stage(fingerprints(docs, shingle_words), "fingerprints")
+    nodes = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "fingerprints")
+    linked = connected_components(fingerprint_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), max_bits))
+    groups = nodes.join(linked, nodes.fingerprint == linked.node, "left").select(
+        "fingerprint", "doc_id", F.coalesce("component", "fingerprint").alias("group")
+    )
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint")
+    firsts = groups.groupBy("group").agg(F.min(order).alias("first"))
+    found = groups.join(firsts, "group").select("fingerprint", "first.doc_id", F.col("first.fingerprint").alias("first"))
+    return prints, stage(found, "groups")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -181,22 +198,29 @@ def near_duplicate_groups(
     and blank texts have the fingerprint 0 and link like any other; repeated
     texts share a fingerprint, and repeated rows stay repeated.
     """
-    prints = stage(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
-    linked = connected_components(fingerprint_links(nodes.where(F.col("node").isNotNull()), max_bits))
-    groups = nodes.join(linked, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    return prints.join(groups, "fingerprint").select(
+    prints, groups = _grouped(docs, shingle_words, max_bits)
+    return prints.join(groups.select("fingerprint", F.col("doc_id").alias("component_id")), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without near-duplicates: the document with the smallest doc_id of each group stays."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without near-duplicates: one row of each group stays, that with the smallest doc_id.
+
+    Rows without a doc_id come last in their group.  Of repeated rows one stays.
+    """
+    prints, groups = _grouped(docs, SHINGLE_WORDS, MAX_BITS)
+    firsts = groups.where(F.col("fingerprint") == F.col("first")).select("doc_id", "fingerprint")
+    rows = prints.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    named = stage(firsts.select("doc_id").distinct().join(rows, "doc_id"), "firsts")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    alone = docs.join(named.where("rows = 1"), "doc_id", "left_semi").select(*columns)
+    # A doc_id doesn't tell the other rows apart, so their fingerprints do.
+    others = docs.join(named.where("rows > 1"), "doc_id", "left_semi").select(*columns).union(docs.where("doc_id is null"))
+    others = others.select("doc_id", _fingerprint(SHINGLE_WORDS)("text").alias("fingerprint"), F.struct(*columns).alias("row"))
+    others = others.groupBy("doc_id", "fingerprint").agg(F.min("row").alias("row"))
+    same = others.doc_id.eqNullSafe(firsts.doc_id) & (others.fingerprint == firsts.fingerprint)
+    return alone.union(others.join(firsts, same, "left_semi").select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

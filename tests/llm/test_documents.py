@@ -70,6 +70,13 @@ def test_simhash_groups(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups))
 
 
+def test_one_of_repeated_rows_and_rows_without_id(spark, texts):
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (2, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (3, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = [tuple(r) for r in simhash.one_of_each_group(docs).collect()]
+    assert sorted(kept, key=repr) == sorted([(1, texts[0]), (1, texts[1]), (None, texts[2]), (3, texts[4])], key=repr)
+
+
 def test_simhash_splits_a_crowded_anchor(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE_ROWS", 8)
     rng = random.Random(2)
@@ -112,6 +119,16 @@ def test_repeated_passages(docs, texts, all_copies, most_runs, monkeypatch):
         assert row.cut.n_spans == (np.diff(np.append(0, gone[i].astype(int))) == 1).sum()
 
 
+@pytest.mark.parametrize("most_runs", [4096, 1])
+def test_repeated_rows_keep_the_first_copy(spark, texts, most_runs, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_RUNS", most_runs)
+    passage = texts[43][-300:]
+    rows = [(1, "Before it " + passage + " and after"), (1, "Before it " + passage + " and after"), (2, "Elsewhere " + passage + " once more")]
+    found = repeats.cut_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.cut.n_removed >= len(passage.encode())) for r in found) == [(1, False), (1, False), (2, True)]
+    assert all(r.cut.n_removed == 0 for r in found if r.doc_id == 1)
+
+
 def test_cut_texts_stay_valid(docs, texts):
     rows = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
     assert 3 in rows and rows[3].text == texts[3]
