@@ -72,7 +72,7 @@ def window_scores(anchors: np.ndarray, rows: np.ndarray, wanted: Mask) -> Iterat
 
     ``wanted`` gets an anchor's number and, for each row, the least and greatest score it may have.
     """
-    if not len(anchors):
+    if not len(anchors) or not len(rows):
         return
     lengths = np.sqrt((rows * rows).sum(axis=1))
     parent, edge = spanning_tree(anchors)
