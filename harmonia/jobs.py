@@ -9,6 +9,7 @@ this module only wires inputs to plans.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,21 @@ from harmonia.functions.vocab import DEFAULT_PRESET, VehiclePreset
 from harmonia.operators.relational import clone_category
 from harmonia.plans import checks, crosswalk, freight, harmonize, publish, reviews, scenarios
 from harmonia.session import stage, work_path
+from harmonia.sources.files import DeliveredFiles
 from harmonia.sources.tables import Tables
 
 
 class Pipeline:
     """The shared intermediate frames of one harmonization run, built lazily once."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET):
-        self.t = Tables(spark, data_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        preset: VehiclePreset = DEFAULT_PRESET,
+        source: Callable[[SparkSession, str], Tables | DeliveredFiles] = Tables,
+    ):
+        self.t = source(spark, data_dir)
         self.spark = spark
         self.preset = preset
         self._memo: dict[str, DataFrame] = {}
@@ -387,6 +395,11 @@ def published_path(spark: SparkSession, name: str, data_dir: str) -> str:
     return work_path(spark, "published", name, digest)
 
 
+def _publish_assumptions(p: Pipeline, root: str) -> DataFrame:
+    version = publish.publish_assumptions_table(harmonize.assumptions_table(p.t.base_assumptions, p.wide), root)
+    return publish.read_assumptions_table(p.spark, version)
+
+
 def assumptions_table(
     spark: SparkSession, data_dir: str, out_path: str | None = None, preset: VehiclePreset = DEFAULT_PRESET
 ) -> DataFrame:
@@ -395,10 +408,16 @@ def assumptions_table(
     Publishes a new annotated CSV version under ``out_path`` (default:
     :func:`published_path`); earlier versions stay, readers take the newest.
     """
-    p = Pipeline(spark, data_dir, preset)
     root = out_path or published_path(spark, "assumptions_table", data_dir)
-    version = publish.publish_assumptions_table(harmonize.assumptions_table(p.t.base_assumptions, p.wide), root)
-    return publish.read_assumptions_table(spark, version)
+    return _publish_assumptions(Pipeline(spark, data_dir, preset), root)
+
+
+def assumptions_from_files(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, preset: VehiclePreset = DEFAULT_PRESET
+) -> DataFrame:
+    """:func:`assumptions_table` from a folder of delivered CSV files (:mod:`harmonia.sources.files`)."""
+    root = out_path or published_path(spark, "assumptions_from_files", data_dir)
+    return _publish_assumptions(Pipeline(spark, data_dir, preset, DeliveredFiles), root)
 
 
 def high_progress_splice(
@@ -423,6 +442,15 @@ def control_table(
     return publish.read_control_table(spark, version)
 
 
+def control_from_files(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, preset: VehiclePreset = DEFAULT_PRESET
+) -> DataFrame:
+    """:func:`control_table` from a folder of delivered CSV files (:mod:`harmonia.sources.files`)."""
+    root = out_path or published_path(spark, "control_from_files", data_dir)
+    version = publish.publish_control_table(Pipeline(spark, data_dir, preset, DeliveredFiles).control, root)
+    return publish.read_control_table(spark, version)
+
+
 def write_annotated_rules(
     spark: SparkSession, data_dir: str, out_path: str | None = None, preset: VehiclePreset = DEFAULT_PRESET
 ) -> DataFrame:

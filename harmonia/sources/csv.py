@@ -1,16 +1,13 @@
 """CSV sources and the annotated CSV sink.
 
-* :func:`read_csv` reads a headed CSV with declared types, splittable, with
-  blank lines skipped and text kept exactly (no trimming).
+* :func:`read_csv` reads headed CSV files with declared types, splittable, with
+  blank lines skipped and text kept exactly (no trimming).  Columns are found by
+  header in every file.
 * :func:`read_csv_columns` takes named columns of a wide export whose headers
-  may contain commas; only the header line is read on the driver, and the
-  CSV reader prunes the other columns.
+  may contain commas; the CSV reader prunes the other columns.
 * :func:`read_annotated_csv` skips a metadata preamble by line count, per
-  file, without shuffling the data: line numbers come from the scan itself,
-  and one row per file, its first line number, is broadcast.  The header is read
-  from the first lines of one file and checked against every other file in
-  the same pass that parses the rows on the JVM with ``from_csv``.  Text with
-  line breaks needs ``multiline``, which reads each file whole.
+  file.  Records are parsed on the JVM with ``from_csv``.  Quoted text may hold line
+  breaks: counts of quotes tell where records end, so even such files are read in splits.
 * :func:`write_annotated_csv` renders rows to text lines with native
   expressions and writes each output file as preamble, header, rows.
 """
@@ -20,18 +17,23 @@ from __future__ import annotations
 import csv
 import io
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import groupby
+from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from harmonia.operators.relational import lowercase_columns, union_by_name
+from harmonia.session import stage
+
 NA = "NA"
+# Files whose first lines are read at the same time.
+HEADER_READERS = 16
 # Stands for an unquoted null while a line is parsed, as the parser can't tell it from the same text in quotes.
 _NULL_MARK = "\x01"
-# One record: runs of plain text and quoted parts, which may hold line breaks.
-_RECORD = r'(?:[^"\n]++|"[^"]*+")+'
 
 
 # ---- reading ------------------------------------------------------------------
@@ -39,7 +41,8 @@ _RECORD = r'(?:[^"\n]++|"[^"]*+")+'
 def _csv_options(null_value: str = "") -> dict[str, str]:
     return {
         "header": "true",
-        "nullValue": null_value,
+        # The parser gives this for an unquoted empty field too, so a quoted one stays empty text.
+        "nullValue": null_value or _NULL_MARK,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "quote": '"',
@@ -48,9 +51,57 @@ def _csv_options(null_value: str = "") -> dict[str, str]:
     }
 
 
-def header_names(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header line (read without scanning the data)."""
-    return spark.read.options(header="true", inferSchema="false", quote='"', escape='"').csv(path).columns
+@dataclass(frozen=True)
+class Layout:
+    """Files that share a header, as paths that a reader takes, and the names in it."""
+
+    files: tuple[str, ...]
+    names: tuple[str, ...]
+
+
+def _header_line(spark: SparkSession, file: str, skip_lines: int) -> tuple[str, str | None]:
+    """A file's path and its first line after ``skip_lines`` that isn't blank, read without the rest."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = path.getFileSystem(conf).open(path)
+    reader = jvm.java.io.BufferedReader(
+        jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+    )
+    try:
+        line, number = reader.readLine(), 0
+        while line is not None and (number < skip_lines or not line):
+            line, number = reader.readLine(), number + 1
+    finally:
+        reader.close()
+    return path.toString(), line
+
+
+def header_layouts(spark: SparkSession, path: str, skip_lines: int = 0) -> list[Layout]:
+    """The files under ``path`` by header, which follows ``skip_lines`` lines; files without one are left out.
+
+    Only the first lines of each file are read.
+    """
+    with ThreadPool(HEADER_READERS) as pool:
+        heads = pool.map(lambda file: _header_line(spark, file, skip_lines), sorted(spark.read.text(path).inputFiles()))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file, line in heads:
+        if line is not None:
+            names = tuple(_split_header(line.removeprefix("\ufeff")))
+            # Readers take wildcards, so the signs of these are escaped.
+            found.setdefault(names, []).append(re.sub(r"([*?{}\[\]\\])", r"\\\1", file))
+    if not found:
+        raise FileNotFoundError(f"no header line after {skip_lines} lines in any file under {path}")
+    return [Layout(tuple(files), names) for names, files in found.items()]
+
+
+def _split_header(line: str) -> list[str]:
+    return next(csv.reader(io.StringIO(line)))
+
+
+def _needed(layout: Layout, needed: Iterable[str], path: str) -> None:
+    if missing := [c for c in needed if c not in layout.names]:
+        raise ValueError(f"columns {missing} not in header of {layout.files[0]} under {path}")
 
 
 def _typed_schema(names: Sequence[str], types: Mapping[str, T.DataType]) -> T.StructType:
@@ -58,26 +109,32 @@ def _typed_schema(names: Sequence[str], types: Mapping[str, T.DataType]) -> T.St
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, T.DataType], null_value: str = "", multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, T.DataType],
+    null_value: str = "",
+    multiline: bool = False,
+    match_case: bool = True,
 ) -> DataFrame:
-    """Read a headed CSV, typing columns by header name; returns the declared columns in order.
+    """Read headed CSV files, finding and typing columns by header; returns the declared columns in order.
 
-    Columns not in ``types`` are read as text and dropped.  A declared column
-    missing from the header is an error.  A field equal to ``null_value`` is
-    null; with the default empty ``null_value`` that includes a quoted empty
-    field.  Text is kept exactly, leading and trailing blanks included.  All
-    files of a folder must order their columns alike; one that doesn't is an error.
+    The files of a folder may order their columns differently and hold others besides; each
+    header gets a scan of its own.  Columns not in ``types`` are dropped, and a declared one
+    that any file lacks is an error.  Without ``match_case``, ``types`` has lower-case names
+    and headers may be in any case.  An unquoted empty field is null, as is one that equals
+    ``null_value``; a quoted empty field is empty text.  Text is kept exactly, leading and trailing blanks included.
     """
-    names = header_names(spark, path)
-    missing = [c for c in types if c not in names]
-    if missing:
-        raise ValueError(f"columns {missing} not in header of {path}")
-    df = (
-        spark.read.options(**_csv_options(null_value), multiLine=str(multiline).lower(), enforceSchema="false")
-        .schema(_typed_schema(names, types))
-        .csv(path)
-    )
-    return df.select(*[F.col(f"`{c}`") for c in types])
+    frames = []
+    for layout in header_layouts(spark, path):
+        df = spark.read.options(**_csv_options(null_value), multiLine=str(multiline).lower(), enforceSchema="false")
+        names = layout.names if match_case else tuple(name.lower() for name in layout.names)
+        _needed(Layout(layout.files, names), types, path)
+        schema = _typed_schema(layout.names, {own: types[name] for own, name in zip(layout.names, names) if name in types})
+        df = df.schema(schema).csv(list(layout.files))
+        if not match_case:
+            df = lowercase_columns(df)
+        frames.append(df.select(*[F.col(f"`{c}`") for c in types]))
+    return union_by_name(*frames)
 
 
 def read_csv_columns(
@@ -93,76 +150,77 @@ def read_csv_columns(
     return df.select(*[F.col(f"`{header}`").alias(out) for header, out, _ in columns])
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines with their file, split start and a scan-order id.
+def _numbered_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Lines with their file, split start, a scan-order id, and whether their quotes are odd in number.
 
-    Within one partition the id increases by one per line in file order, and
-    the first split of a file always starts a contiguous run of ids.
+    Within one split the id increases by one per line.  The lines are written once, since another scan might
+    split the files elsewhere and number them otherwise.
     """
-    return spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("__file"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__id"),
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return stage(
+        spark.read.text(list(files), lineSep="\n").select(
+            "value",
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            (quotes % 2 == 1).alias("odd"),
+        ),
+        "csv_lines",
     )
 
 
-def locate_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines with ``__pos``, their line number within the file (null past its first split).
+def _joined_lines(lines: Column, order: Sequence[str]) -> Column:
+    """The lines of a group in the order of some columns, as one text."""
+    found = F.sort_array(F.collect_list(F.struct(*order, lines.alias("line"))))
+    return F.array_join(F.transform(found, lambda x: x["line"]), "\n")
 
-    Only the first split of a file needs positions: its lines form one
-    contiguous id run, so the position is the id minus the run's smallest id.
-    The per-file minimum is a one-row-per-file aggregate, so it is broadcast
-    and the lines themselves stay where they were read.
-    """
-    lines = _numbered_lines(spark, path)
-    starts = lines.where(F.col("__block") == 0).groupBy("__file").agg(F.min("__id").alias("__start"))
-    return lines.join(F.broadcast(starts), "__file", "left").withColumn(
-        "__pos", F.when(F.col("__block") == 0, F.col("__id") - F.col("__start"))
-    )
 
+def _records_of_broken_lines(data: DataFrame) -> DataFrame:
+    """Records of lines some of which lie inside quoted text, which may go on in the next split.
 
-def data_lines(located: DataFrame, skip_lines: int) -> DataFrame:
-    """Non-blank lines after the preamble and the header line of each file."""
-    return located.where(
-        (F.col("__pos").isNull() | (F.col("__pos") > skip_lines)) & (F.col("value") != F.lit(""))
-    ).select("value")
-
-
-def file_records(spark: SparkSession, path: str, skip_lines: int) -> DataFrame:
-    """The records after the preamble of each file as ``records``, header first, quoted line breaks kept.
-
-    Each file is read whole, so files must fit into a task.
+    A line break ends a record if an even number of quotes comes before it in the file.
+    Quotes are counted per split first, so that splits are put together side by side;
+    only what crosses the edge of a split is joined per file.
     """
-    body = F.regexp_replace("value", rf"\A(?:[^\n]*\n){{{skip_lines}}}", "")
-    return spark.read.text(path, wholetext=True).select(
-        F.regexp_extract_all(body, F.lit(_RECORD), F.lit(0)).alias("records"),
-        F.col("_metadata.file_path").alias("__file"),
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = data.groupBy("file", "split").agg(F.count_if("odd").alias("n"))
+    # One short row for each split of a file.
+    splits = F.broadcast(splits.select("file", "split", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    within = Window.partitionBy("file", "split").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quotes = F.col("before") + F.sum(F.col("odd").cast("int")).over(within)
+    lines = data.join(splits, ["file", "split"]).withColumn("open", quotes % 2 == 1)
+    # A line starts a record unless the quotes before it are odd in number.
+    lines = lines.withColumn("record", F.sum((F.col("open") == F.col("odd")).cast("int")).over(within))
+    pieces = lines.groupBy("file", "split", "record").agg(
+        _joined_lines(F.col("value"), ["id"]).alias("value"), F.max_by("open", "id").alias("open")
     )
+    crossing = (F.col("record") == 0) | F.col("open")
+    so_far = Window.partitionBy("file").orderBy("split", "record").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    crossed = pieces.where(crossing).withColumn("place", F.sum((F.col("record") > 0).cast("int")).over(so_far))
+    crossed = crossed.groupBy("file", "place").agg(_joined_lines(F.col("value"), ["split", "record"]).alias("value"))
+    return pieces.where(~crossing).select("value").union(crossed.select("value"))
 
 
-def annotated_data_records(spark: SparkSession, path: str, skip_lines: int) -> DataFrame:
-    """The rendered data records of annotated CSV files, as a ``value`` column."""
-    records = file_records(spark, path, skip_lines).where(F.size("records") > 1)
-    return records.select(F.explode(F.slice("records", 2, F.size("records") - 1)).alias("value"))
-
-
-def first_header_line(spark: SparkSession, path: str, skip_lines: int) -> str | None:
-    """The header line of the first non-empty file under ``path``, read without scanning the rest.
+def data_records(spark: SparkSession, files: Sequence[str], skip_lines: int) -> DataFrame:
+    """The records after the preamble and the header line of each file, as ``value``; blank lines are left out.
 
-    Files are tried in name order and only their first ``skip_lines + 1``
-    lines are read (the limit stops each scan early); empty part files are
-    skipped.  Returns None when no file holds a header.
+    Quoted text may hold line breaks.  Large files are read in splits either way.
     """
-    for name in sorted(spark.read.text(path).inputFiles()):
-        head = spark.read.text(name).limit(skip_lines + 1).collect()
-        if len(head) > skip_lines:
-            return head[skip_lines]["value"]
-    return None
+    lines = _numbered_lines(spark, files)
+    # One short row for each file.
+    starts = F.broadcast(lines.where("split = 0").groupBy("file").agg(F.min("id").alias("start")))
+    below_header = (F.col("split") > 0) | (F.col("id") - F.col("start") > skip_lines)
+    # The condition is part of the value, so that no later filter on parsed fields can see a preamble.
+    data = lines.join(starts, "file").withColumn("value", F.when(below_header, F.col("value"))).where(below_header)
+    # Odd quotes mean text with line breaks; without any, each line is a record and stays where it is.
+    records = data if lines.where("odd").isEmpty() else _records_of_broken_lines(data)
+    ended = F.when(F.endswith("value", F.lit("\r")), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
+    return records.select(ended.alias("value")).where("value != ''")
 
 
-def _split_header(line: str) -> list[str]:
-    return next(csv.reader(io.StringIO(line)))
+def annotated_data_records(spark: SparkSession, path: str, skip_lines: int) -> DataFrame:
+    """The rendered data records of annotated CSV files, as a ``value`` column."""
+    return data_records(spark, [path], skip_lines)
 
 
 def read_annotated_csv(
@@ -172,37 +230,28 @@ def read_annotated_csv(
     types: Mapping[str, T.DataType],
     rename: Mapping[str, str] | None = None,
     null_value: str = NA,
-    multiline: bool = False,
 ) -> DataFrame:
     """Read files made of ``skip_lines`` preamble lines, a header and CSV rows.
 
     The preamble is skipped by count in every file, whatever it contains.  An
-    unquoted ``null_value`` is null; in quotes it is text.  With ``multiline``,
-    quoted text may hold line breaks and each file is read whole by one task.
+    unquoted ``null_value`` or empty field is null; in quotes it is text, which may hold line breaks.
     ``types`` maps header names to types (others are text); ``rename`` maps
-    header names to output names.  Returns columns in header order.
+    header names to output names.  Returns columns in the order of the first file's header; the
+    others may order theirs differently, but one that lacks a column is an error.
     """
     rename = dict(rename or {})
-    header = first_header_line(spark, path, skip_lines)
-    if header is None:
-        raise FileNotFoundError(f"no header line after {skip_lines} preamble lines in any file under {path}")
-    # Every other file must carry the same header; checked in the same pass as the data.
-    differs = F.raise_error(F.concat(F.lit("header differs in "), F.col("__file")))
-    if multiline:
-        found = file_records(spark, path, skip_lines).where(F.size("records") > 0)
-        found = found.where(F.when(F.get("records", F.lit(0)) != F.lit(header), differs).otherwise(F.lit(True)))
-        rows = found.select(F.explode(F.slice("records", 2, F.size("records"))).alias("value"))
-    else:
-        located = locate_lines(spark, path)
-        at_header = F.coalesce(F.col("__pos") == F.lit(skip_lines), F.lit(False))
-        located = located.where(F.when(at_header & (F.col("value") != F.lit(header)), differs).otherwise(F.lit(True)))
-        rows = data_lines(located, skip_lines)
-    return _parsed_rows(rows, _split_header(header), types, rename, null_value)
-
-
-def _parsed_rows(
-    rows: DataFrame, names: list[str], types: Mapping[str, T.DataType], rename: Mapping[str, str], null_value: str
-) -> DataFrame:
+    layouts = header_layouts(spark, path, skip_lines)
+    names = layouts[0].names
+    frames = []
+    for layout in layouts:
+        _needed(layout, [*names, *types], path)
+        rows = data_records(spark, layout.files, skip_lines)
+        found = _parsed_rows(rows, list(layout.names), types, null_value)
+        frames.append(found.select(*[F.col(f"`{n}`").alias(rename.get(n, n)) for n in names]))
+    return union_by_name(*frames)
+
+
+def _parsed_rows(rows: DataFrame, names: list[str], types: Mapping[str, T.DataType], null_value: str) -> DataFrame:
     value = F.col("value")
     if null_value:
         value = F.regexp_replace(value, rf"(?<=^|,){re.escape(null_value)}(?=,|\z)", _NULL_MARK)
@@ -211,7 +260,7 @@ def _parsed_rows(
         F.from_csv(
             value,
             ", ".join(f"{name} {dtype.simpleString()}" for name, dtype in fields),
-            {"nullValue": _NULL_MARK if null_value else "", "mode": "FAILFAST", "ignoreLeadingWhiteSpace": "false",
+            {"nullValue": _NULL_MARK, "mode": "FAILFAST", "ignoreLeadingWhiteSpace": "false",
              "ignoreTrailingWhiteSpace": "false", "quote": '"', "escape": '"', "multiLine": "true"},
         ).alias("r")
     )
@@ -220,7 +269,7 @@ def _parsed_rows(
         c = F.col(f"r.{name}")
         return F.replace(c, F.lit(_NULL_MARK), F.lit(null_value)) if isinstance(dtype, T.StringType) and null_value else c
 
-    return parsed.select(*[field(*f).alias(rename.get(n, n)) for f, n in zip(fields, names)])
+    return parsed.select(*[field(*f).alias(n) for f, n in zip(fields, names)])
 
 
 # ---- rendering and writing ----------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,7 +57,6 @@ def test_annotated_round_trip_over_several_files(spark, scratch):
 
 
 def test_existing_output_is_never_replaced(spark, scratch):
-    import pytest
     from pyspark.errors import PySparkException
 
     df = spark.createDataFrame(ODD_RULES, RULES_SCHEMA)
@@ -134,17 +134,66 @@ def test_double_formatting(spark):
     assert out == ["1", "0.958", "0.00001", "-2.5", "NA", "1234567"]
 
 
-def test_files_with_different_headers_fail(spark, scratch):
-    import pytest
-    from pyspark.errors import PySparkException
+def written_files(folder: str, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text)
+    return folder
+
+
+def test_columns_are_found_by_header_in_every_file(spark, scratch):
+    types = {"a": T.IntegerType(), "b, c": T.StringType()}
+    expected = [(1, "x"), (2, "y"), (3, ""), (4, None)]
+    plain = {"1.csv": 'a,"b, c"\n1,x\n', "2 {x}.csv": '"b, c",other,a\ny,0,2\n"",0,3\n', "3.csv": 'a,"b, c"\n4,\n', "4.csv": ""}
+    found = csvio.read_csv(spark, written_files(scratch("orders"), plain), types)
+    assert sorted(map(tuple, found.collect())) == expected
+    plain["2 {x}.csv"] = '"b, c",a\ny,2\n"",3\n'
+    noted = {name: f"# meta {name}\n{text}" for name, text in plain.items()}
+    found = csvio.read_annotated_csv(spark, written_files(scratch("noted"), noted), 1, types)
+    assert found.columns == ["a", "b, c"]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+@pytest.mark.parametrize("header", ["b\n", "B,A\n"])
+def test_a_file_without_a_needed_column_is_refused(spark, scratch, header):
+    folder = written_files(scratch("lacking"), {"1.csv": "a,b\n1,2\n", "2.csv": header + "3\n"})
+    with pytest.raises(ValueError, match="not in header"):
+        csvio.read_csv(spark, folder, {"a": T.StringType(), "b": T.StringType()})
+    with pytest.raises(ValueError, match="not in header"):
+        csvio.read_annotated_csv(spark, folder, 0, {})
+
+
+def test_headers_in_any_case(spark, scratch):
+    folder = written_files(scratch("cases"), {"1.csv": "Code,NAME\n1,x\n", "2.csv": "name,code\ny,2\n"})
+    found = csvio.read_csv(spark, folder, {"name": T.StringType(), "code": T.IntegerType()}, match_case=False)
+    assert found.columns == ["name", "code"]
+    assert sorted(map(tuple, found.collect())) == [("x", 1), ("y", 2)]
+
+
+@pytest.mark.parametrize("split_bytes", [40, 100_000])
+def test_line_breaks_in_text_survive_any_split(spark, scratch, split_bytes):
+    # Made-up texts: quotes, blank lines and both kinds of line breaks inside quoted fields.
+    texts = ["plain", "two\nlines", "\n\nblank lines\n", 'a "quoted"\nword, and ""', "", "x\r\ny", '"', "\n", "long " * 40 + "\nend", "NA"]
+    quoted = lambda text: '"' + text.replace('"', '""') + '"'
+    body = {n: "".join(f"{n * 100 + i},{quoted(t)}\n" + "\n" * (i % 3 == 0) for i, t in enumerate(texts * 3)) for n in range(3)}
+    files = {f"{n}.csv": f'# odd 6" quote {n}\nid,text\n{text}' for n, text in body.items()}
+    files["2.csv"] = files["2.csv"].rstrip("\n")
+    folder = written_files(scratch("breaks"), files)
+    conf = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        found = csvio.read_annotated_csv(spark, folder, 1, {"id": T.IntegerType()}).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(map(tuple, found)) == [(n * 100 + i, t) for n in range(3) for i, t in enumerate(texts * 3)]
+
 
-    folder = scratch("headers")
-    with open(os.path.join(folder, "part-0.csv"), "w") as fh:
-        fh.write("# meta\na,b\n1,x\n")
-    with open(os.path.join(folder, "part-1.csv"), "w") as fh:
-        fh.write("# meta\nb,a\n2,y\n")
-    with pytest.raises(PySparkException, match="header differs"):
-        csvio.read_annotated_csv(spark, folder, 1, {"a": T.IntegerType()}).collect()
+def test_lines_may_end_in_two_signs(spark, scratch):
+    folder = written_files(scratch("endings"), {"1.csv": "# meta\r\na,b\r\n1,x\r\n\r\n2,\r\n"})
+    assert sorted(map(tuple, csvio.read_annotated_csv(spark, folder, 1, {}).collect())) == [("1", "x"), ("2", None)]
 
 
 def test_same_headers_over_files_read(spark, scratch):
@@ -196,14 +245,3 @@ def test_annotated_lines_are_not_shuffled(spark, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-
-
-def test_files_that_order_columns_differently_fail(spark, scratch):
-    import pytest
-
-    folder = scratch("orders")
-    for name, text in (("a.csv", "a,b\n1,x\n"), ("b.csv", "b,a\ny,2\n")):
-        with open(os.path.join(folder, name), "w") as fh:
-            fh.write(text)
-    with pytest.raises(Exception, match="header does not conform"):
-        csvio.read_csv(spark, folder, {"a": T.StringType(), "b": T.StringType()}).collect()

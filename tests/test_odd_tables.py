@@ -27,6 +27,8 @@ STRICT = {
     "assumptions_changes": "anchor ratio",
     "pivot_duplicate_check": "anchor ratio",
     "trend_panels": "anchor ratio",
+    "high_progress_splice": "anchor ratio",
+    "scenario_values": "anchor ratio",
     "scenario_factors": "size-class parent",
     "source_scenario_factors": "size-class parent",
     "compare_factors": "size-class parent",
