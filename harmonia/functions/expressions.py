@@ -87,11 +87,11 @@ def ratio(numerator: Column | str, denominator: Column | str, digits: int | None
     return value if digits is None else F.bround(value, digits)
 
 
-def unit_of(variable: Column | str) -> Column:
-    """Published unit of a variable: MJ/vkm for intensity, 2005$/veh otherwise."""
+def unit_of(variable: Column | str, price_year: int) -> Column:
+    """Published unit of a variable: MJ/vkm for intensity, else dollars of ``price_year`` per vehicle."""
     v = _col(variable)
     return F.when(v == F.lit(vocab.INTENSITY), F.lit(vocab.INTENSITY_UNIT)).when(
-        v.isNotNull(), F.lit(vocab.COST_UNIT)
+        v.isNotNull(), F.lit(vocab.COST_UNIT.format(year=price_year))
     )
 
 

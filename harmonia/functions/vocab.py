@@ -48,7 +48,7 @@ PURCHASE = "Capital costs (purchase)"
 OTHER_COST = "Capital costs (other)"
 INTENSITY = "intensity"
 INTENSITY_UNIT = "MJ/vkm"
-COST_UNIT = "2005$/veh"
+COST_UNIT = "{year}$/veh"
 
 # Control-table names of the two published variables.
 CONTROL_VARIABLE = {INTENSITY: "coefficient", PURCHASE: "input.cost"}
@@ -73,6 +73,8 @@ class VehiclePreset:
     base_year: int = 2005
     source_price_year: int = 2023
     target_price_year: int = 2022
+    # Whether grid years between two known target years are interpolated; else they have no value.
+    fill_target_years: bool = False
     region: str = "USA"
     mode: str = "LDV_4W"
     supplysector: str = "trn_pass_road_LDV_4W"
@@ -97,3 +99,5 @@ class VehiclePreset:
 
 
 DEFAULT_PRESET = VehiclePreset()
+# For models that step yearly: dollars of 2022, sources joined in 2025.
+YEARLY_PRESET = VehiclePreset(grid=tuple(range(2015, 2051)), anchor_year=2025, base_year=2022, fill_target_years=True)

@@ -14,7 +14,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harmonia.functions.vocab import DEFAULT_PRESET, VehiclePreset
+from harmonia.functions.vocab import DEFAULT_PRESET, YEARLY_PRESET, VehiclePreset
 from harmonia.operators.relational import clone_category
 from harmonia.plans import checks, crosswalk, freight, harmonize, publish, reviews, scenarios
 from harmonia.session import stage, work_path
@@ -80,7 +80,11 @@ class Pipeline:
 
     @property
     def spliced(self) -> DataFrame:
-        return self._get("spliced", lambda: harmonize.splice_series(self.series, self.paired, self.ratios, self.preset))
+        def splice() -> DataFrame:
+            later = harmonize.filled_target_years(self.series, self.target, self.preset) if self.preset.fill_target_years else None
+            return harmonize.splice_series(self.series, self.paired, self.ratios, self.preset, later)
+
+        return self._get("spliced", splice)
 
     @property
     def wide(self) -> DataFrame:
@@ -194,6 +198,11 @@ def splice_series(spark: SparkSession, data_dir: str, preset: VehiclePreset = DE
     return Pipeline(spark, data_dir, preset).spliced
 
 
+def yearly_assumptions(spark: SparkSession, data_dir: str, preset: VehiclePreset = YEARLY_PRESET) -> DataFrame:
+    """Harmonized cost and intensity on a caller's own grid, anchor year and price year, one row per key and year."""
+    return harmonize.long_assumptions(Pipeline(spark, data_dir, preset).spliced)
+
+
 def wide_update_table(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
     """Spliced series in the wide published layout."""
     return Pipeline(spark, data_dir, preset).wide

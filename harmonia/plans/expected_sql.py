@@ -270,6 +270,34 @@ WHERE s.progress = 'Low' AND s.year <= 2023 AND s.variable <> 'Capital costs (ot
 
 SPLICE_SERIES = _with(*SPLICED) + "SELECT * FROM spliced"
 
+# The splice on yearly steps from 2015 to 2050, in dollars of 2022, joined in 2025, with target years filled in between.
+_YEARLY = {
+    GRID: "range(2015, 2051)",
+    "WHERE year = 2005)": "WHERE year = 2022)",
+    "FROM paired WHERE year = 2023": "FROM paired WHERE year = 2025",
+    "s.year <= 2023": "s.year <= 2025",
+    "2005$/veh": "2022$/veh",
+    "SELECT " + SERIES_KEYS + ", year, target_value AS value FROM paired WHERE year <> 2023": f"""
+  SELECT {SERIES_KEYS}, y AS year,
+         CASE WHEN y = k.year THEN k.value ELSE k.value + (next_value - k.value) * ((y - k.year)::DOUBLE / (next_year - k.year)) END AS value
+  FROM (SELECT DISTINCT {SERIES_KEYS} FROM series WHERE progress = 'Low') s
+  JOIN (SELECT size_class AS c, technology AS t, variable AS v, year, value,
+               lead(year) OVER (PARTITION BY size_class, technology, variable ORDER BY year) AS next_year,
+               lead(value) OVER (PARTITION BY size_class, technology, variable ORDER BY year) AS next_value
+        FROM target_norm WHERE scenario = 'Mid' AND value IS NOT NULL) k
+    ON s.size_class IS NOT DISTINCT FROM k.c AND s.technology IS NOT DISTINCT FROM k.t AND s.variable = k.v
+  JOIN (SELECT unnest(range(2026, 2051)) AS y) g ON y = k.year OR (y > k.year AND y < next_year)""",
+}
+
+
+def _replaced(text: str, changes: dict[str, str]) -> str:
+    for old, new in changes.items():
+        text = text.replace(old, new)
+    return text
+
+
+YEARLY_ASSUMPTIONS = _replaced(_with(*SPLICED), _YEARLY) + f"SELECT year, {BASE_KEYS}, value FROM update_rows"
+
 PIVOT_DUPLICATE_CHECK = _with(*SPLICED) + f"""SELECT {BASE_KEYS}, year, count(*) AS n FROM update_rows GROUP BY ALL HAVING count(*) > 1"""
 
 WIDE_UPDATE_TABLE = _with(*WIDE) + "SELECT * FROM wide"

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harmonia.functions import expressions as X
@@ -272,19 +272,51 @@ def anchor_gaps(series: DataFrame, ratios: DataFrame, preset: VehiclePreset = DE
     )
 
 
+def filled_target_years(series: DataFrame, target_norm: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+    """Baseline target values after the anchor for each simulation series, on every grid year up to the last known one.
+
+    Grid years between two known target years are interpolated linearly; the known years need not be on the grid.
+    """
+    keys = [k for k in PAIR_KEYS if k != "year"]
+    ordered = Window.partitionBy(*keys).orderBy("year")
+    known = target_norm.where((F.col("scenario") == F.lit(preset.baseline_scenario)) & F.col("value").isNotNull())
+    spans = known.select(
+        *keys,
+        F.col("year").alias("from_year"),
+        F.col("value").alias("from_value"),
+        F.lead("year").over(ordered).alias("to_year"),
+        F.lead("value").over(ordered).alias("to_value"),
+    )
+    later = F.array(*[F.lit(y) for y in preset.grid if y > preset.anchor_year]).cast("array<int>")
+    own = F.filter(later, lambda y: (y == F.col("from_year")) | ((y > F.col("from_year")) & (y < F.col("to_year"))))
+    share = (F.col("year") - F.col("from_year")) / (F.col("to_year") - F.col("from_year"))
+    between = F.col("from_value") + (F.col("to_value") - F.col("from_value")) * share
+    filled = spans.withColumn("year", F.explode(own)).select(
+        *keys, "year", F.when(F.col("year") == F.col("from_year"), F.col("from_value")).otherwise(between).alias("value")
+    )
+    simulated = series.where(F.col("progress") == F.lit(preset.baseline_progress)).select(*SERIES_KEYS).distinct()
+    return join_on_keys(simulated, filled, keys, "inner").select(*SERIES_KEYS, "year", "value")
+
+
 def splice_series(
-    series: DataFrame, paired: DataFrame, ratios: DataFrame, preset: VehiclePreset = DEFAULT_PRESET
+    series: DataFrame,
+    paired: DataFrame,
+    ratios: DataFrame,
+    preset: VehiclePreset = DEFAULT_PRESET,
+    later: DataFrame | None = None,
 ) -> DataFrame:
     """Scaled simulation history up to the anchor, target values after it, on the grid.
 
-    Fails when a history row has no anchor ratio or a null one.
+    ``later`` holds the target values to use (series keys, year, value), by default those of
+    ``paired``.  Fails when a history row has no anchor ratio or a null one.
     """
     history = strict_lookup(
         history_rows(series, preset), ratios, SERIES_KEYS, ["ratio"], what="anchor ratio"
     ).select(*SERIES_KEYS, "year", (F.col("value") * F.col("ratio")).alias("value"))
-    later = paired.where(F.col("year") != F.lit(preset.anchor_year)).select(
-        *SERIES_KEYS, "year", F.col("target_value").alias("value")
-    )
+    if later is None:
+        later = paired.where(F.col("year") != F.lit(preset.anchor_year)).select(
+            *SERIES_KEYS, "year", F.col("target_value").alias("value")
+        )
     later = clone_category(later, "size_class", preset.large_class, preset.truck_class)
     spliced = history.unionByName(later).where(F.col("year").isin(list(preset.grid)))
     return spliced.select(
@@ -297,10 +329,15 @@ def splice_series(
         F.col("fuel").alias("ucd_fuel"),
         "variable",
         "value",
-        X.unit_of("variable").alias("unit"),
+        X.unit_of("variable", preset.base_year).alias("unit"),
     )
 
 
+def long_assumptions(spliced: DataFrame) -> DataFrame:
+    """All assumptions as one row per key and year, derived other capital cost included."""
+    return update_rows(spliced).select("year", *BASE_KEYS, "value")
+
+
 def update_rows(spliced: DataFrame) -> DataFrame:
     """Spliced rows plus derived other-capital-cost rows, the input of the wide reshape."""
     other = spliced.where(F.col("variable") == F.lit(vocab.PURCHASE)).select(

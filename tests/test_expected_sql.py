@@ -24,6 +24,7 @@ CASES = {
     "splice_series": R.SPLICE_SERIES,
     "pivot_duplicate_check": R.PIVOT_DUPLICATE_CHECK,
     "wide_update_table": R.WIDE_UPDATE_TABLE,
+    "yearly_assumptions": R.YEARLY_ASSUMPTIONS,
     "assumptions_table": R.ASSUMPTIONS_TABLE,
     "base_rows_kept": R.BASE_ROWS_KEPT,
     "upsert_report": R.UPSERT_REPORT,

@@ -28,6 +28,7 @@ STRICT = {
     "pivot_duplicate_check": "anchor ratio",
     "trend_panels": "anchor ratio",
     "high_progress_splice": "anchor ratio",
+    "yearly_assumptions": "anchor ratio",
     "scenario_values": "anchor ratio",
     "scenario_factors": "size-class parent",
     "source_scenario_factors": "size-class parent",

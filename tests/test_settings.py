@@ -48,3 +48,17 @@ def test_series_on_another_grid_and_anchor(spark, small_dir):
     assert ratios.count() > 0
     default = {tuple(r) for r in jobs.anchor_ratios(spark, small_dir).collect()}
     assert {tuple(r) for r in ratios.collect()} != default
+
+
+def test_target_years_are_filled_between_known_ones(spark):
+    from harmonia.plans import harmonize
+
+    preset = VehiclePreset(grid=(2024, 2026, 2027, 2029, 2032, 2040), anchor_year=2025, fill_target_years=True)
+    key = ("Low", "USA", "Passenger", "LDV_4W", "Large Car", "BEV", "Electricity", "intensity")
+    series = spark.createDataFrame([(*key, 2024, 1.0)], ["progress", *harmonize.SERIES_KEYS, "year", "value"])
+    target = [("Mid", y, "Large Car", "BEV", "intensity", v) for y, v in [(2025, 10.0), (2028, 40.0), (2030, None), (2032, 0.0), (2035, None)]]
+    # Another scenario, and a class that was never simulated.
+    target += [("Advanced", 2026, "Large Car", "BEV", "intensity", 7.0), ("Mid", 2026, "Compact Car", "BEV", "intensity", 7.0)]
+    target = spark.createDataFrame(target, "scenario string, year int, size_class string, technology string, variable string, value double")
+    found = harmonize.filled_target_years(series, target, preset)
+    assert sorted((r.year, r.value) for r in found.collect()) == [(2026, 20.0), (2027, 30.0), (2029, 30.0), (2032, 0.0)]
