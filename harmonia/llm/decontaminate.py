@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harmonia.llm.flat import SpanHashes, byte_values, flat_texts, joined_runs, least_places, row_blocks
-from harmonia.llm.tables import read_table
+from harmonia.llm.tables import Carried, read_table
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -235,8 +235,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, index_bytes: int =
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a window of a benchmark item."""
-    clean = benchmark_overlap(docs, benchmark).where(F.size("overlap.hit_words") == 0)
-    return clean.select(*[F.col(f"`{c}`") for c in docs.columns])
+    carried = Carried(docs, "text")
+    return carried.restored(benchmark_overlap(carried.table, benchmark).where(F.size("overlap.hit_words") == 0))
 
 
 def document_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

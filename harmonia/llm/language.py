@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.llm.flat import row_blocks
-from harmonia.llm.tables import read_table
+from harmonia.llm.tables import Carried, read_table
 
 UNKNOWN = "und"
 # Labelled texts sampled for each language, about, whatever the size of the table.
@@ -201,8 +201,8 @@ def language_of(model: Languages, text: Column) -> Column:
 def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose language is rejected: no letters, or more likely wrong than right."""
     model = train_languages(docs.select("doc_id", "text", "lang"))
-    kept = docs.withColumn("_language", language_of(model, F.col("text"))).where("_language.accepted")
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    carried = Carried(docs, "text")
+    return carried.restored(carried.table.withColumn("language", language_of(model, F.col("text"))).where("language.accepted"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from harmonia.llm.flat import (
     row_blocks,
 )
 from harmonia.llm.grouping import whole_groups
-from harmonia.llm.tables import read_table
+from harmonia.llm.tables import Carried, read_table
 from harmonia.session import stage
 
 LENGTH = 200
@@ -245,20 +245,22 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, all_copies: bool = Fals
     nothing.  Rows that share a doc_id count as one document, of which the first copy stays.
     """
     docs = docs.select(F.col("doc_id").alias("doc"), "text").where("doc_id is not null")
-    runs = anchored_runs(docs, length)
-    anchors = (
+    runs = stage(anchored_runs(docs, length), "runs")
+    # Written before the join, so that Spark can split the tasks of an anchor that many runs share.
+    anchors = stage(
         runs.groupBy("anchor")
         .agg(
             F.count("*").alias("n"),
             F.min("doc").alias("holder"),
             (F.min("span") == F.max("span")).alias("alike"),
         )
-        .where("n > 1")
+        .where("n > 1"),
+        "anchors",
     )
     met = stage(runs.join(anchors, "anchor"), "runs")
     key = ["anchor", "span"]
     differing = met.where("not alike").drop("n", "holder")
-    counts = differing.groupBy(*key).agg(F.count("*").alias("n"), F.min("doc").alias("holder"))
+    counts = stage(differing.groupBy(*key).agg(F.count("*").alias("n"), F.min("doc").alias("holder")), "counts")
     differing = stage(differing.join(counts, key), "runs")
     leads = (
         differing.where(F.col("doc") == F.col("holder"))
@@ -313,24 +315,37 @@ def _cut(whole_characters: bool):
     return cut
 
 
+def _own_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_doc``: the doc_id, but a negative number of its own for each of several texts that share one."""
+    text = F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg((F.min(text) != F.max(text)).alias("shared")).where("shared and doc_id is not null")
+    shared = stage(shared.select(F.col("doc_id").alias("_shared")), "shared_ids")
+    own = -F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) - 1
+    return docs.join(shared, docs.doc_id == shared["_shared"], "left").withColumn(
+        "_doc", F.when(F.col("_shared").isNotNull(), own).otherwise(F.col("doc_id"))
+    )
+
+
 def cut_repeats(
     docs: DataFrame, length: int = LENGTH, all_copies: bool = False, whole_characters: bool = True
 ) -> DataFrame:
     """``docs`` with a struct column ``cut``: kept (bytes), n_removed (bytes) and n_spans (removed runs).
 
-    Repeats are those of :func:`repeated_runs`.  With ``whole_characters``, the
+    Repeats are those of :func:`repeated_runs`.  Different texts that share a doc_id
+    are documents of their own, which come before all others.  With ``whole_characters``, the
     parts of a character at the edge of a run stay, so that what is kept is valid
     UTF-8.  A null text keeps no bytes.  All columns of ``docs`` stay, but for one named cut.
     """
-    runs = repeated_runs(docs, length, all_copies)
-    runs = runs.select(F.col("doc_id").alias("_doc"), F.col("runs").alias("_runs"))
+    docs = _own_keys(docs)
+    runs = repeated_runs(docs.select(F.col("_doc").alias("doc_id"), "text"), length, all_copies)
+    runs = runs.select(F.col("doc_id").alias("_cut_doc"), F.col("runs").alias("_runs"))
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    found = docs.join(runs, docs.doc_id == runs["_doc"], "left").withColumn(
+    found = docs.join(runs, docs["_doc"] == runs["_cut_doc"], "left").withColumn(
         "cut", _cut(whole_characters)(F.when(F.col("_runs").isNotNull(), text), F.col("_runs"))
     )
     return found.withColumn(
         "cut", F.struct(F.coalesce("cut.kept", text).alias("kept"), "cut.n_removed", "cut.n_spans")
-    ).drop("_doc", "_runs")
+    ).drop("_doc", "_shared", "_cut_doc", "_runs")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -338,11 +353,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A document of which nothing but white space is left goes; n_chars follows the text.
     """
-    found = cut_repeats(docs)
+    carried = Carried(docs, "doc_id", "text")
+    found = cut_repeats(carried.table)
     text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept").cast("string")).otherwise(F.col("text"))
     emptied = (F.col("cut.n_removed") > 0) & (F.trim(F.regexp_replace(text, r"\s+", " ")) == "")
-    new = {"text": text.alias("text"), "n_chars": F.length(text).cast("bigint").alias("n_chars")}
-    return found.where(~emptied).select(*[new.get(c, F.col(f"`{c}`")) for c in docs.columns])
+    return carried.restored(found.where(~emptied), text=text, n_chars=F.length(text).cast("bigint"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,19 @@ def test_repeated_rows_keep_the_first_copy(spark, texts, most_runs, monkeypatch)
     assert all(r.cut.n_removed == 0 for r in found if r.doc_id == 1)
 
 
+def test_different_texts_of_one_id_are_cut_apart(spark):
+    # Made-up passages; the rows of id 7 share one and differ in length, and one row of id 9 comes twice.
+    draw = np.random.default_rng(8)
+    one, two, three = ("".join(draw.choice(list("abcdefg "), 400)) for _ in range(3))
+    rows = [(7, one + " short"), (7, "long " * 300 + one), (8, two + one), (9, two + three), (9, two + three), (9, None)]
+    found = repeats.cut_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), all_copies=True).collect()
+    left = sorted((r.doc_id, bytes(r.cut.kept).decode().strip()) for r in found)
+    assert len(left) == len(rows)
+    assert left[0][0] == 7 and left[0][1] == "" and left[1] == (7, "short")
+    assert [kept for doc, kept in left if doc == 8] == [""]
+    assert [kept for doc, kept in left if doc == 9] == ["", "", ""]
+
+
 def test_cut_texts_stay_valid(docs, texts):
     rows = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
     assert 3 in rows and rows[3].text == texts[3]
