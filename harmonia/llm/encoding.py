@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -67,15 +68,20 @@ def _word_ids(tokenizer_file: str) -> WordIds:
     return WordIds(tokenizer_file)
 
 
+def encoded_texts(texts: pa.Array, tokenizer_file: str, end_id: int) -> Iterator[bytes]:
+    """The ids of each text and then ``end_id``, for use inside a task."""
+    words = _word_ids(tokenizer_file)
+    end = np.array([end_id], words.type).tobytes()
+    data, offsets = flat_texts(texts)
+    data = memoryview(data)
+    return (words.encode(bytes(data[i:j])) + end for i, j in zip(offsets[:-1], offsets[1:]))
+
+
 def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
     """The ids of each text and then ``end_id``, as the bytes of :func:`id_type`; null counts as empty."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        words = _word_ids(tokenizer_file)
-        end = np.array([end_id], words.type).tobytes()
-        data, offsets = flat_texts(texts)
-        data = memoryview(data)
-        return pa.array([words.encode(bytes(data[i:j])) + end for i, j in zip(offsets[:-1], offsets[1:])], pa.binary())
+        return pa.array(encoded_texts(texts, tokenizer_file, end_id), pa.binary())
 
     return encode(text)
