@@ -245,3 +245,15 @@ def test_annotated_lines_are_not_shuffled(spark, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_published_assumptions_keep_line_breaks(spark, scratch):
+    from harmonia.plans import publish
+    from harmonia.sources.tables import SCHEMAS
+
+    # Made-up rows whose texts hold line breaks, an empty text and one that reads like a null.
+    rows = [("USA", "two\nlines", "", "NA", None, "x", "intensity", "MJ/vkm", 1.5, *[None] * 19), (*"abcdefgh", *[2.0] * 20)]
+    table = spark.createDataFrame(rows, SCHEMAS["base_assumptions"])
+    version = publish.publish_assumptions_table(table, scratch("published"))
+    found = publish.read_assumptions_table(spark, version)
+    assert sorted(map(tuple, found.collect())) == sorted(rows)
