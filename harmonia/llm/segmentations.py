@@ -32,9 +32,9 @@ BLANK = "▁"
 SAMPLES = 2
 SEED = 17
 # Bytes of text that are sampled together.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
 # Characters of distinct words that a task keeps the lattice of before it starts anew.
-MOST_PLACES = 800_000
+MOST_PLACES = 1_000_000
 # Log-probability of a character that only its bytes can spell.
 SPELLED = -25.0
 
@@ -44,8 +44,12 @@ SAMPLED = "doc_id bigint, sample int, ids array<int>, log_prob double, log_inclu
 
 
 class Pieces(NamedTuple):
-    """The pieces of a model as a trie: ``steps`` are sorted pairs of node and character."""
+    """The pieces of a model as a trie: ``steps`` are sorted pairs of node and character.
 
+    ``heads`` has the nodes of first characters by code point, 0 where no piece begins so.
+    """
+
+    heads: np.ndarray
     steps: np.ndarray
     nodes: np.ndarray
     piece: np.ndarray
@@ -77,20 +81,25 @@ def load_pieces(model_file: str) -> Pieces:
         piece[node] = i
     keys = np.array([node << 21 | char for node, char in trie], np.int64)
     order = np.argsort(keys)
+    heads = np.zeros(max(char for node, char in trie if not node) + 2, np.int64)
+    for (node, char), after in trie.items():
+        if not node:
+            heads[char] = after
     spelling = np.empty(n, object)
     spelling[:] = [
         bytes([int(name[3:5], 16)]) if byte else b"" if model.is_control(i) else name.replace(BLANK, " ").encode()
         for i, (name, byte) in enumerate(zip(names, is_byte))
     ]
-    return Pieces(keys[order], np.array(list(trie.values()))[order], np.array(piece), log_prob, np.flatnonzero(is_byte), spelling)
+    nodes = np.array(list(trie.values()))[order]
+    return Pieces(heads, keys[order], nodes, np.array(piece), log_prob, np.flatnonzero(is_byte), spelling)
 
 
 class Lattice(NamedTuple):
     """The arcs of some words, sorted by start, over the places of their characters end to end.
 
     For words: the place of the first character.  For places: the end of the word, and the
-    first arc.  For arcs: start, stop, piece, probability among the arcs of its start, and
-    start plus the sum of these up to and with its own.
+    first arc.  For arcs: start, stop, piece, probability among the arcs of its start, its
+    logarithm, that of the other arcs' probability, and the sum of probabilities up to and with its own.
     """
 
     words: np.ndarray
@@ -100,6 +109,8 @@ class Lattice(NamedTuple):
     stop: np.ndarray
     piece: np.ndarray
     share: np.ndarray
+    log_share: np.ndarray
+    log_rest: np.ndarray
     reach: np.ndarray
 
 
@@ -109,21 +120,23 @@ def build_lattice(words: list[str], pieces: Pieces) -> Lattice:
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     ends = np.cumsum(sizes)
     end_of = np.repeat(ends, sizes)
-    at, node = np.arange(len(chars)), np.zeros(len(chars), np.int64)
+    node = pieces.heads[np.minimum(chars, len(pieces.heads) - 1)]
+    at = np.flatnonzero(node)
+    node = node[at]
     starts, stops, found = [], [], []
-    step = 0
+    step = 1
     while len(at):
-        key = node << 21 | chars[at + step]
-        place = np.minimum(np.searchsorted(pieces.steps, key), len(pieces.steps) - 1)
-        on = pieces.steps[place] == key
-        at, node = at[on], pieces.nodes[place[on]]
-        step += 1
         whole = pieces.piece[node] >= 0
         starts.append(at[whole])
         stops.append(at[whole] + step)
         found.append(pieces.piece[node[whole]])
         on = at + step < end_of[at]
         at, node = at[on], node[on]
+        key = node << 21 | chars[at + step]
+        place = np.minimum(np.searchsorted(pieces.steps, key), len(pieces.steps) - 1)
+        on = pieces.steps[place] == key
+        at, node = at[on], pieces.nodes[place[on]]
+        step += 1
     known = np.zeros(len(chars), bool)
     known[starts[0] if starts else []] = True
     spelled = np.flatnonzero(~known)
@@ -156,16 +169,19 @@ def build_lattice(words: list[str], pieces: Pieces) -> Lattice:
     running = np.cumsum(share)
     reach = np.minimum(running - np.append(0, running)[first[start]], 1)
     places = (x.astype(np.int32) for x in (ends - sizes, end_of, first, start, stop, piece))
-    return Lattice(*places, share, reach.astype(np.float32))
+    rest = 1 - share  # 0 where a place has a single arc
+    log_rest = np.where(rest < 1e-12, -np.inf, np.log(np.maximum(rest, 1e-300)))
+    return Lattice(*places, share, np.log(share), log_rest, reach.astype(np.float32))
 
 
 class Words(dict):
-    """The numbers of the words met so far, and their common lattice."""
+    """The numbers of the words met so far, and their common lattice in room that is kept for later words."""
 
     def __init__(self, pieces: Pieces):
         super().__init__()
         self.pieces = pieces
-        self.lattice = build_lattice([], pieces)
+        self.none = self.lattice = build_lattice([], pieces)
+        self.room = list(self.lattice)
         self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
@@ -177,23 +193,37 @@ class Words(dict):
         """The numbers of the words of each text, all of them in the lattice."""
         if len(self.lattice.end_of) > MOST_PLACES:
             self.clear()
-            self.lattice = build_lattice([], self.pieces)
+            self.lattice = self.none
         numbers = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in texts]
         if self.new:
-            self.lattice = _end_to_end(self.lattice, build_lattice(self.new, self.pieces))
+            self._append(build_lattice(self.new, self.pieces))
             self.new = []
         return numbers
 
+    def _append(self, more: Lattice) -> None:
+        """Put the words of ``more`` after those of the lattice."""
+        places, arcs = np.int32(len(self.lattice.end_of)), np.int32(len(self.lattice.start))
+        more = more._replace(
+            words=more.words + places,
+            end_of=more.end_of + places,
+            first=more.first + arcs,
+            start=more.start + places,
+            stop=more.stop + places,
+        )
+        used = Lattice(*map(len, self.lattice))
+        used = used._replace(first=used.first - 1)
+        self.room = [_with_tail(*x) for x in zip(self.room, used, more)]
+        self.lattice = Lattice(*(room[: n + len(x)] for room, n, x in zip(self.room, used, more)))
+
 
-def _end_to_end(one: Lattice, other: Lattice) -> Lattice:
-    """The lattice of the words of ``one`` and then those of ``other``."""
-    places, arcs = np.int32(len(one.end_of)), np.int32(len(one.start))
-    return Lattice(
-        *(np.concatenate([a, b + places]) for a, b in ((one.words, other.words), (one.end_of, other.end_of))),
-        np.concatenate([one.first[:-1], other.first + arcs]),
-        *(np.concatenate([a, b + places]) for a, b in ((one.start, other.start), (one.stop, other.stop))),
-        *(np.concatenate(x) for x in zip(one[5:], other[5:])),
-    )
+def _with_tail(room: np.ndarray, used: int, tail: np.ndarray) -> np.ndarray:
+    """``room`` with ``tail`` after its first ``used`` values, moved to twice the room where it doesn't fit."""
+    total = used + len(tail)
+    if total > len(room):
+        room, old = np.empty(2 * total, room.dtype), room
+        room[:used] = old[:used]
+    room[used:total] = tail
+    return room
 
 
 def _uniform(key: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -244,16 +274,14 @@ class _Search:
 
     def add(self, lattice: Lattice, arcs: np.ndarray, word: np.ndarray, value: float, since: int) -> None:
         """Take in the path ``arcs`` of perturbed ``value``, and the sets that leave it from place ``since`` on."""
-        share = lattice.share[arcs]
-        total = np.cumsum(np.log(share))
+        log_share = lattice.log_share[arcs]
+        total = np.cumsum(log_share)
         n = len(self.paths)
         self.paths.append((arcs, word, total))
         self.found.append((arcs, float(total[-1]) if len(total) else 0.0))
-        rest = 1 - share[since:]  # 0 where a place has a single arc
-        mass = total[since:] - np.log(share[since:]) + np.log(np.maximum(rest, 1e-300))
+        mass = total[since:] - log_share[since:] + lattice.log_rest[arcs[since:]]
         noise = _uniform(np.full(len(mass), self.key), (n + 1 << 40) + np.arange(since, since + len(mass)))
         best = -np.logaddexp(-value, -(mass + _gumbel(noise)))
-        best[rest < 1e-12] = -np.inf
         self.branches.append(np.concatenate([np.full(since, -np.inf), best]))
 
     def best(self) -> tuple[float, int, int, tuple[int, ...]] | None:
