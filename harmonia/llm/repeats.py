@@ -38,7 +38,7 @@ LENGTH = 200
 GRAM_BYTES = 32
 # Differing runs of one anchor that are compared in one task.
 MOST_RUNS = 4096
-# Runs that are put into suffix order together, at least.
+# Runs that are put into suffix order together, but for an anchor that has more.
 ORDERED_RUNS = 2048
 
 _VALUES = byte_values(2)
@@ -97,13 +97,13 @@ def anchored_runs(docs: DataFrame, length: int) -> DataFrame:
 
 def suffix_ranks(data: np.ndarray, length: int) -> list[tuple[int, np.ndarray]]:
     """Ranks of all suffixes by their first 1, 2, 4, ... and at last ``length`` bytes."""
-    ranks = [(1, data.astype(np.int64))]
+    ranks = [(1, data.astype(np.int32))]
     while ranks[-1][0] < length:
         depth, rank = ranks[-1]
         step = min(depth, length - depth)
-        after = np.zeros_like(rank)
-        after[:-step] = rank[step:] + 1
-        ranks.append((depth + step, np.unique(rank * (len(data) + 257) + after, return_inverse=True)[1]))
+        pair = rank * np.int64(len(data) + 257)
+        pair[:-step] += rank[step:] + 1
+        ranks.append((depth + step, np.unique(pair, return_inverse=True)[1].astype(np.int32)))
     return ranks
 
 
@@ -182,7 +182,9 @@ def _compared(slices: DataFrame, length: int, all_copies: bool) -> DataFrame:
     """Windows of ``slices`` that also start in another slice of their anchor, by suffix order."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor", ORDERED_RUNS):
+        # An Arrow batch may hold many times the runs that are ordered together.
+        parts = (b.slice(i, ORDERED_RUNS) for b in batches for i in range(0, b.num_rows, ORDERED_RUNS))
+        for table in whole_groups(parts, "anchor", ORDERED_RUNS):
             # Rows that share a doc_id bring the same slice several times.
             table = table.group_by(["doc", "start", "windows", "covered"], use_threads=False).aggregate([])
             table = table.sort_by([("doc", "ascending"), ("start", "ascending")])
@@ -304,7 +306,7 @@ def _cut(whole_characters: bool):
             edges = np.zeros(len(data) + 1, np.int8)
             edges[starts] += 1
             edges[stops] -= 1
-            kept.append(data[np.cumsum(edges[:-1]) == 0].tobytes())
+            kept.append(data[np.cumsum(edges[:-1], dtype=np.int8) == 0].tobytes())
             removed.append(int((stops - starts).sum()))
             spans.append(len(starts))
         return pa.StructArray.from_arrays(
