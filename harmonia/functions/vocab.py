@@ -92,7 +92,8 @@ class VehiclePreset:
     truck_class: str = "Light Truck and SUV"
     class_map: dict = field(default_factory=lambda: dict(CLASS_TO_SIZE_CLASS))
     detail_map: dict = field(default_factory=lambda: dict(TARGET_DETAIL_TO_TECHNOLOGY))
-    factor_digits: int = 3
+    # Decimal places of published factors; None leaves them unrounded.
+    factor_digits: int | None = 3
 
     def __hash__(self) -> int:
         return hash((self.grid, self.anchor_year, self.region, self.mode))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harmonia.functions.vocab import DEFAULT_PRESET, YEARLY_PRESET, VehiclePreset
 from harmonia.operators.relational import clone_category
-from harmonia.plans import checks, crosswalk, freight, harmonize, publish, reviews, scenarios
+from harmonia.plans import checks, crosswalk, freight, harmonize, publish, reviews, scenarios, sensitivity
 from harmonia.session import stage, work_path
 from harmonia.sources.files import DeliveredFiles
 from harmonia.sources.tables import Tables
@@ -273,6 +273,22 @@ def scenario_values(spark: SparkSession, data_dir: str, preset: VehiclePreset =
     return reviews.scenario_values(table, p.target_factors, p.t.size_class_map, p.preset)
 
 
+def factor_spread(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+    """How far the published factors vary between the target table's draws."""
+    p = Pipeline(spark, data_dir, replace(preset, factor_digits=None))
+    by_draw = harmonize.normalize_target(p.t.target_vehicles, p.t.price_index, p.preset, by=["sample_id"])
+    draws = scenarios.scenario_factors(by_draw, p.t.size_class_map, p.preset, by=["sample_id"])
+    return sensitivity.factor_spread(draws, p.target_factors, p.preset)
+
+
+def study_withdrawal(spark: SparkSession, data_dir: str, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+    """Published history values beside what they would be without each simulation study."""
+    p = Pipeline(spark, data_dir, preset)
+    runs = harmonize.select_runs(p.t.sim_vehicles, p.crosswalk, p.t.price_index, p.preset, keep=["study"])
+    # Written before its years are selected, which could otherwise skip rows that must fail the splice.
+    return sensitivity.study_withdrawal(runs, stage(p.spliced, "spliced"), p.target, p.preset)
+
+
 # ---- reports and checks ---------------------------------------------------------
 
 def repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,6 +445,18 @@ def assumptions_from_files(
     return _publish_assumptions(Pipeline(spark, data_dir, preset, DeliveredFiles), root)
 
 
+def regional_assumptions(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, preset: VehiclePreset = DEFAULT_PRESET
+) -> DataFrame:
+    """Publish an assumptions table whose other regions follow the harmonized changes, apart from the usual one."""
+    p = Pipeline(spark, data_dir, preset)
+    table = harmonize.assumptions_table(p.t.base_assumptions, p.wide)
+    changes = stage(harmonize.assumptions_changes(p.t.base_assumptions, p.wide), "changes")
+    root = out_path or published_path(spark, "regional_assumptions", data_dir)
+    version = publish.publish_assumptions_table(sensitivity.carry_over(table, changes, p.preset), root)
+    return publish.read_assumptions_table(spark, version)
+
+
 def high_progress_splice(
     spark: SparkSession, data_dir: str, out_path: str | None = None, preset: VehiclePreset = DEFAULT_PRESET
 ) -> DataFrame:

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harmonia.functions.sums import stable_mean
+
 # Largest dimension side (rows) that is hinted for broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -97,11 +99,11 @@ def clone_category(df: DataFrame, column: str, source: str, target: str) -> Data
 def strict_mean(value: Column | str, name: str | None = None) -> Column:
     """Unweighted mean that is null when any input in the group is null.
 
-    Built from ``count`` and ``avg`` so that it aggregates partially on the map
-    side before the shuffle.
+    It aggregates partially on the map side before the shuffle, and partitioning
+    doesn't change a bit of it.
     """
     v = F.col(value) if isinstance(value, str) else value
-    expr = F.when(F.count(v) == F.count(F.lit(1)), F.avg(v))
+    expr = F.when(F.count(v) == F.count(F.lit(1)), stable_mean(v))
     return expr.alias(name) if name else expr
 
 
@@ -109,7 +111,7 @@ def strict_mean_where(condition: Column, value: Column | str, name: str) -> Colu
     """:func:`strict_mean` over the rows of a group that meet ``condition``; null when none do."""
     v = F.col(value) if isinstance(value, str) else value
     return F.when(
-        F.count(F.when(condition, v)) == F.count(F.when(condition, F.lit(1))), F.avg(F.when(condition, v))
+        F.count(F.when(condition, v)) == F.count(F.when(condition, F.lit(1))), stable_mean(F.when(condition, v))
     ).alias(name)
 
 
@@ -210,5 +212,5 @@ def group_mean(df: DataFrame, keys: Sequence[str], measures: Sequence[str], skip
     By default one null input makes the group's mean null; with
     ``skip_nulls`` nulls are left out (null only when all are null).
     """
-    aggs = [F.avg(m).alias(m) if skip_nulls else strict_mean(m, m) for m in measures]
+    aggs = [stable_mean(m).alias(m) if skip_nulls else strict_mean(m, m) for m in measures]
     return df.groupBy(*keys).agg(*aggs)

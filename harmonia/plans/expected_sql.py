@@ -536,3 +536,33 @@ FROM cells c CROSS JOIN (VALUES ('HiTech'), ('IRA')) n(scenario)
 LEFT JOIN hier h ON c.size_class = h.size_class
 LEFT JOIN target_factors f ON f.year = c.y[2:]::INTEGER AND f.subsector = h.rev_size_class AND f.technology = c.ucd_technology
   AND f.variable = CASE c.variable WHEN 'intensity' THEN 'coefficient' ELSE 'input.cost' END"""
+
+_UNROUNDED = {f"round_even({name} / NULLIF(mid, 0), 3)": f"{name} / NULLIF(mid, 0)" for name in ("advanced", "conservative")}
+_PER_DRAW = {
+    "SELECT scenario, year": "SELECT sample_id, scenario, year",
+    "SELECT t.year": "SELECT t.sample_id, t.year",
+    "SELECT year, 'trn": "SELECT sample_id, year, 'trn",
+}
+_POOLED_FACTORS = _replaced(_with(*TARGET_FACTORS), _UNROUNDED)
+FACTOR_SPREAD = f"""WITH draws AS ({_replaced(_POOLED_FACTORS, _PER_DRAW)} SELECT * FROM target_factors),
+pooled AS ({_POOLED_FACTORS} SELECT * FROM target_factors),
+of_draws AS (
+  SELECT 'HiTech' AS scenario, year, subsector, technology, variable, factor_advanced AS factor FROM draws
+  UNION ALL SELECT 'IRA', year, subsector, technology, variable, factor_conservative FROM draws),
+of_all AS (
+  SELECT 'HiTech' AS scenario, year, subsector, technology, variable, factor_advanced AS pooled FROM pooled
+  UNION ALL SELECT 'IRA', year, subsector, technology, variable, factor_conservative FROM pooled)
+SELECT d.scenario, d.year, d.subsector, d.technology, d.variable, count(factor) AS n_draws, quantile_cont(factor, 0.05) AS low,
+       quantile_cont(factor, 0.5) AS median, quantile_cont(factor, 0.95) AS high, any_value(pooled) AS pooled
+FROM of_draws d JOIN of_all a USING (scenario, year, subsector, technology, variable)
+WHERE d.year <> 2023 GROUP BY ALL"""
+
+_OTHER_KEYS = ", ".join(BASE_KEY_LIST[1:])
+REGIONAL_ASSUMPTIONS = f"""WITH published AS ({ASSUMPTIONS_TABLE}),
+changes AS (SELECT {_OTHER_KEYS}, year, ratio AS value FROM ({ASSUMPTIONS_CHANGES})),
+{_fill("changes", _OTHER_KEYS, True, "ratios")},
+wide_ratios AS (
+  SELECT {_OTHER_KEYS}, {", ".join(f"max(CASE WHEN year = {y} THEN value END) AS r{y}" for y in YEARS)}
+  FROM ratios WHERE value IS NOT NULL GROUP BY ALL)
+SELECT p.{BASE_KEYS.replace(", ", ", p.")}, {", ".join(f"p.y{y} * coalesce(r.r{y}, 1) AS y{y}" for y in YEARS)}
+FROM published p LEFT JOIN wide_ratios r ON p.ucd_region IS DISTINCT FROM 'USA' AND {_nse("p", "r", BASE_KEY_LIST[1:])}"""

@@ -169,7 +169,9 @@ def series_grid(runs: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> Data
     return fill_grid(means, PROGRESS_SERIES_KEYS, "year", "value", preset.grid, interpolate_values=False)
 
 
-def target_selection(target: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+def target_selection(
+    target: DataFrame, preset: VehiclePreset = DEFAULT_PRESET, keep: Sequence[str] = ()
+) -> DataFrame:
     """Light-duty price and economy rows of the kept detail labels, with size class and technology."""
     return target.where(
         (F.col("vehicle_weight_category") == F.lit(preset.weight_category))
@@ -182,32 +184,34 @@ def target_selection(target: DataFrame, preset: VehiclePreset = DEFAULT_PRESET)
         X.recode("vehicle_detail", preset.detail_map).alias("technology"),
         "metric",
         "value",
+        *keep,
     )
 
 
-def normalize_target(target: DataFrame, price_index: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+def normalize_target(
+    target: DataFrame, price_index: DataFrame, preset: VehiclePreset = DEFAULT_PRESET, by: Sequence[str] = ()
+) -> DataFrame:
     """Target price (2005 dollars) and energy intensity per scenario, year, size class and technology.
 
     Means are taken first, then converted: the economy mean is inverted, not
-    the per-row economy.  Both metrics come out of one aggregation.
+    the per-row economy.  Both metrics come out of one aggregation.  ``by`` names
+    columns of ``target`` whose every value gets a table of its own.
     """
     metric = F.col("metric")
-    means = target_selection(target, preset).groupBy("scenario", "year", "size_class", "technology").agg(
+    keys = [*by, "scenario", "year", "size_class", "technology"]
+    means = target_selection(target, preset, by).groupBy(*keys).agg(
         strict_mean_where(metric == F.lit(vocab.PRICE_METRIC), "value", "price"),
         strict_mean_where(metric == F.lit(vocab.ECONOMY_METRIC), "value", "economy"),
     )
     factor = X.deflator(price_index, preset.base_year, preset.target_price_year)
     converted = means.select(
-        "scenario",
-        "year",
-        "size_class",
-        "technology",
+        *keys,
         (F.col("price") * factor).alias("purchase"),
         X.economy_to_intensity("economy").alias("intensity"),
     )
     return pivot_longer(
         converted,
-        ["scenario", "year", "size_class", "technology"],
+        keys,
         ["purchase", "intensity"],
         "variable",
         "value",
@@ -215,20 +219,23 @@ def normalize_target(target: DataFrame, price_index: DataFrame, preset: VehicleP
     )
 
 
-def pair_sources(series: DataFrame, target_norm: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+def pair_sources(
+    series: DataFrame, target_norm: DataFrame, preset: VehiclePreset = DEFAULT_PRESET, keep: Sequence[str] = ()
+) -> DataFrame:
     """Baseline simulation series joined to the baseline target scenario.
 
     One row per series key and year where the target value is not null, with
     ``sim_value`` and ``target_value``.  Both inputs are aggregated series.
+    ``keep`` names further columns of ``series`` to carry along.
     """
     sim = series.where(F.col("progress") == F.lit(preset.baseline_progress)).select(
-        *SERIES_KEYS, "year", F.col("value").alias("sim_value")
+        *keep, *SERIES_KEYS, "year", F.col("value").alias("sim_value")
     )
     target = target_norm.where(F.col("scenario") == F.lit(preset.baseline_scenario)).select(
         *PAIR_KEYS, F.col("value").alias("target_value")
     )
     return join_on_keys(sim, target, PAIR_KEYS, "inner").where(F.col("target_value").isNotNull()).select(
-        *SERIES_KEYS, "year", "sim_value", "target_value"
+        *keep, *SERIES_KEYS, "year", "sim_value", "target_value"
     )
 
 
@@ -246,10 +253,12 @@ def source_gaps(paired: DataFrame) -> DataFrame:
     return paired.withColumn("ratio", X.ratio("target_value", "sim_value"))
 
 
-def anchor_ratios(paired: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+def anchor_ratios(
+    paired: DataFrame, preset: VehiclePreset = DEFAULT_PRESET, keep: Sequence[str] = ()
+) -> DataFrame:
     """Target over simulation value in the anchor year, copied to the light-truck class."""
     ratios = paired.where(F.col("year") == F.lit(preset.anchor_year)).select(
-        *SERIES_KEYS, X.ratio("target_value", "sim_value").alias("ratio")
+        *keep, *SERIES_KEYS, X.ratio("target_value", "sim_value").alias("ratio")
     )
     return clone_category(ratios, "size_class", preset.large_class, preset.truck_class)
 

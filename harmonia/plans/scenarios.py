@@ -8,6 +8,8 @@ scenarios side by side costs no extra shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,16 +40,19 @@ def usa_hierarchy(size_class_map: DataFrame, preset: VehiclePreset = DEFAULT_PRE
     return size_class_map.where(cond)
 
 
-def scenario_factors(target_norm: DataFrame, size_class_map: DataFrame, preset: VehiclePreset = DEFAULT_PRESET) -> DataFrame:
+def scenario_factors(
+    target_norm: DataFrame, size_class_map: DataFrame, preset: VehiclePreset = DEFAULT_PRESET, by: Sequence[str] = ()
+) -> DataFrame:
     """Advanced / Mid and Conservative / Mid per year, subsector, technology and variable.
 
-    Fails when a size class lacks exactly one parent with a non-null name.
+    Fails when a size class lacks exactly one parent with a non-null name.  ``by`` names
+    columns of ``target_norm`` whose every value gets factors of its own.
     """
     hierarchy = usa_hierarchy(size_class_map, preset, preset.mode).select("size_class", "rev_size_class")
     looked = strict_lookup(target_norm, hierarchy, ["size_class"], ["rev_size_class"], what="size-class parent")
     scen = F.col("scenario")
     means = looked.groupBy(
-        "year", F.col("rev_size_class").alias("subsector"), "technology", "variable"
+        *by, "year", F.col("rev_size_class").alias("subsector"), "technology", "variable"
     ).agg(
         strict_mean_where(scen == F.lit(preset.baseline_scenario), "value", "mid"),
         strict_mean_where(scen == F.lit(preset.advanced_scenario), "value", "advanced"),
@@ -55,6 +60,7 @@ def scenario_factors(target_norm: DataFrame, size_class_map: DataFrame, preset:
     )
     digits = preset.factor_digits
     return means.select(
+        *by,
         "year",
         F.lit(preset.supplysector).alias("supplysector"),
         "subsector",

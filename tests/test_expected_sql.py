@@ -61,6 +61,8 @@ CASES = {
     "masked_gaps": R.MASKED_GAPS,
     "scenario_values": R.SCENARIO_VALUES,
     "series_vintages": R.SERIES_VINTAGES,
+    "factor_spread": R.FACTOR_SPREAD,
+    "regional_assumptions": R.REGIONAL_ASSUMPTIONS,
 }
 
 

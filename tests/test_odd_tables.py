@@ -30,6 +30,9 @@ STRICT = {
     "high_progress_splice": "anchor ratio",
     "yearly_assumptions": "anchor ratio",
     "scenario_values": "anchor ratio",
+    "regional_assumptions": "anchor ratio",
+    "study_withdrawal": "anchor ratio",
+    "factor_spread": "size-class parent",
     "scenario_factors": "size-class parent",
     "source_scenario_factors": "size-class parent",
     "compare_factors": "size-class parent",
