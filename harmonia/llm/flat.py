@@ -40,6 +40,32 @@ def row_blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+class Remembered(dict):
+    """What was found for each key, up to twice ``most`` keys; those asked for since longest go first."""
+
+    most = 300_000
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        if found is None:
+            found = self.find(key)
+        self[key] = found
+        return found
+
+    def find(self, key):
+        raise NotImplementedError
+
+    def make_room(self) -> None:
+        """To be called between texts."""
+        if len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values with their bits spread evenly."""
     x = x ^ (x >> _HALF)

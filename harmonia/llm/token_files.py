@@ -220,7 +220,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 
     Null and empty texts have the end id alone; repeated rows stay repeated.
     """
-    return stage(docs.select("doc_id", token_ids(F.col("text"), tokenizer_file, end_id).alias("ids")), "tokens")
+    return stage(token_ids(docs, tokenizer_file, end_id), "tokens")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, end_id: int = 2) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,25 @@ def test_token_files_round_trip(spark, docs, scratch):
         start += len(ids)
 
 
+def test_ids_are_passed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(encoding, "BLOCK_BYTES", 10)
+    batch = pa.record_batch({"doc_id": [1, 2, 3, 4], "text": ["long enough", None, "short", "as long as that"]})
+    found = list(encoding.id_batches(iter([batch]), tokenizer_file(), 2))
+    assert [part["doc_id"].to_pylist() for part in found] == [[1], [2, 3], [4]]
+
+
+def test_latin_words_encode_as_in_whole_texts(monkeypatch):
+    monkeypatch.setattr(encoding.WordIds, "most", 50)
+    words = encoding.WordIds(tokenizer_file())
+    assert words.latin
+    draw = np.random.default_rng(3)
+    signs = [*"aAbzZ.,!$(^`~-'<|>19", "the", "É", "é", "ß", "ÿ", "Þ", "×", "÷", "µ", "ª", "\u0301", "İ", "Σ", "漢"]
+    for _ in range(2000):
+        text = " ".join("".join(draw.choice(signs, draw.integers(1, 7))) for _ in range(3))
+        assert np.frombuffer(words.encode(text.encode()), words.type).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, text
+    assert len(words) + len(words.older) <= 2 * 50 + 2 * 3
+
+
 def test_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         encoding.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
