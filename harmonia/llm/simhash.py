@@ -214,13 +214,17 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     rows = prints.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
     named = stage(firsts.select("doc_id").distinct().join(rows, "doc_id"), "firsts")
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    alone = docs.join(named.where("rows = 1"), "doc_id", "left_semi").select(*columns)
-    # A doc_id doesn't tell the other rows apart, so their fingerprints do.
-    others = docs.join(named.where("rows > 1"), "doc_id", "left_semi").select(*columns).union(docs.where("doc_id is null"))
+    # Merged at any size, so that the room for sorted texts grows with the table and not by leaps.
+    alone = docs.join(named.where("rows = 1").hint("merge"), "doc_id", "left_semi").select(*columns)
+    # A doc_id doesn't tell the other rows apart, so their fingerprints do.  These ids are mostly few,
+    # and written apart Spark knows how few, so that it needn't sort all texts again to find them.
+    repeated = stage(named.where("rows > 1").select("doc_id"), "repeated_ids")
+    others = docs.join(repeated, "doc_id", "left_semi").select(*columns).union(docs.where("doc_id is null"))
     others = others.select("doc_id", _fingerprint(SHINGLE_WORDS)("text").alias("fingerprint"), F.struct(*columns).alias("row"))
     others = others.groupBy("doc_id", "fingerprint").agg(F.min("row").alias("row"))
-    same = others.doc_id.eqNullSafe(firsts.doc_id) & (others.fingerprint == firsts.fingerprint)
-    return alone.union(others.join(firsts, same, "left_semi").select("row.*"))
+    # Not a semi-join, nor one that refuses nulls: Spark would move either below the fingerprints and take them of all texts.
+    same = others.doc_id.eqNullSafe(firsts.doc_id) & others.fingerprint.eqNullSafe(firsts.fingerprint)
+    return alone.union(others.join(firsts, same).select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,21 @@ def test_one_of_repeated_rows_and_rows_without_id(spark, texts):
     assert sorted(kept, key=repr) == sorted([(1, texts[0]), (1, texts[1]), (None, texts[2]), (3, texts[4])], key=repr)
 
 
+def test_near_duplicates_sort_texts_once(spark, texts, tmp_path):
+    rows = [(i, f"{i} {t}") for i, t in enumerate(texts * 5)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Too little for the documents' ids, but enough for a table without rows.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    try:
+        kept = simhash.one_of_each_group(spark.read.parquet(f"{tmp_path}/docs"))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scans = re.findall(r"Exchange hashpartitioning\(doc_id#[^\n]*\n(?:[^\n]*(?:Filter|Project|ColumnarToRow|ArrowEvalPython)[^\n]*\n)*[^\n]*FileScan parquet \[doc_id#\d+L,text#", plan)
+    assert len(scans) == 1
+
+
 def test_simhash_splits_a_crowded_anchor(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE_ROWS", 8)
     rng = random.Random(2)
