@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,14 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from harmonia.llm.flat import row_blocks
+from harmonia.llm.flat import Remembered, row_blocks
 from harmonia.llm.tables import read_table
 
 # What is merged apart from the rest of a text: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Parts whose ids a task remembers before it starts anew, and the longest of them in characters.
-MOST_PARTS = 500_000
+# The longest part in characters whose ids a task remembers.
 LONGEST_PART = 48
+# Most bytes of text whose ids a task holds at once.
+BLOCK_BYTES = 1 << 20
 
 _BEFORE_WORDS = re.compile(r"(?<=\S)(?= \S)")
 
@@ -61,7 +63,7 @@ def byte_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
-class PartIds(dict):
+class PartIds(Remembered):
     """The ids of the parts of texts met so far, as 32-bit integers."""
 
     def __init__(self, ranks_file: str):
@@ -74,7 +76,12 @@ class PartIds(dict):
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int32)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
 
+    most = 150_000
+
     def __missing__(self, part: str) -> bytes:
+        return super().__missing__(part) if len(part) <= LONGEST_PART else self.find(part)
+
+    def find(self, part: str) -> bytes:
         word = part.removeprefix(" ")
         if word.isalpha():
             # One match of the pattern, which goes to the merges at once.
@@ -84,14 +91,10 @@ class PartIds(dict):
             return self[part[:-1]] + self[word[-1]]
         else:
             found = self.tokenizer.encode(part, add_special_tokens=False).ids
-        ids = np.array(found, np.int32).tobytes()
-        if len(part) <= LONGEST_PART:
-            self[part] = ids
-        return ids
+        return np.array(found, np.int32).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if len(self) > MOST_PARTS:
-            self.clear()
+        self.make_room()
         return b"".join(map(self.__getitem__, _BEFORE_WORDS.split(text)))
 
 
@@ -112,33 +115,6 @@ def _starts(ids: np.ndarray, sizes: np.ndarray, data: np.ndarray, first_byte: np
     return character[place] - character[first_byte]
 
 
-def byte_pair_ids(text: Column, ranks_file: str) -> Column:
-    """A struct of ``ids`` and ``starts``, arrays of one entry for each token of a text.
-
-    ``starts`` counts characters from 0; the tokens of one split character all start in it.
-    A null text has no tokens, like an empty one.
-    """
-
-    @F.arrow_udf("struct<ids: array<int>, starts: array<int>>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = _part_ids(ranks_file)
-        all_ids, all_starts, counts = [], [], []
-        for first, last, data, offsets in row_blocks(texts):
-            block = [parts.encode(t or "") for t in texts.slice(first, last - first).to_pylist()]
-            n = np.array([len(ids) // 4 for ids in block])
-            ids = np.frombuffer(b"".join(block), np.int32)
-            all_ids.append(ids)
-            all_starts.append(_starts(ids, parts.sizes, data, np.repeat(offsets[:-1], n)) if len(ids) else ids)
-            counts.append(n)
-        ends = np.cumsum(np.concatenate([[0], *counts]), dtype=np.int32)
-        none = [np.zeros(0, np.int32)]
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(ends, np.concatenate(none + x)) for x in (all_ids, all_starts)], ["ids", "starts"]
-        )
-
-    return encode(text)
-
-
 def bytes_of_ids(ids: Column, ranks_file: str) -> Column:
     """The bytes that token ids stand for.
 
@@ -174,13 +150,31 @@ def _id_rows(rows: pa.Array):
         yield row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else None
 
 
+def id_batches(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+    """The ids and starts of batches of doc_id and text, in parts, as an Arrow batch may hold many long texts."""
+    parts = _part_ids(ranks_file)
+    for batch in batches:
+        for first, last, data, offsets in row_blocks(batch.column(1), BLOCK_BYTES):
+            rows = batch.slice(first, last - first)
+            found = [parts.encode(t or "") for t in rows.column(1).to_pylist()]
+            n = np.array([len(ids) // 4 for ids in found])
+            ids = np.frombuffer(b"".join(found), np.int32)
+            starts = _starts(ids, parts.sizes, data, np.repeat(offsets[:-1], n)) if len(ids) else ids
+            ends = np.append(0, np.cumsum(n)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(ends, x) for x in (ids, starts)]
+            yield pa.RecordBatch.from_arrays([rows.column(0), *lists], ["doc_id", "ids", "starts"])
+
+
 def encoded_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
     """The token ids of every row of ``docs`` (doc_id, text; others are ignored): doc_id, ids, starts.
 
-    Rows are encoded one by one: repeated rows, null ids and an empty table come out as they are.
+    ``starts`` counts characters from 0; the tokens of one split character all start in it.
+    A null text has no tokens, like an empty one.  Rows are encoded one by one: repeated
+    rows, null ids and an empty table come out as they are.
     """
-    return docs.select("doc_id", byte_pair_ids(F.col("text"), ranks_file).alias("found")).select(
-        "doc_id", "found.ids", "found.starts"
+    doc_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: id_batches(batches, ranks_file), f"doc_id {doc_type}, ids array<int>, starts array<int>"
     )
 
 

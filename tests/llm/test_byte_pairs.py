@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -46,6 +47,13 @@ def test_ids_starts_and_decoding(spark, ranks_file, reference):
             assert row.starts == reference.decode_with_offsets(row.ids)[1]
 
 
+def test_ids_are_passed_on_in_parts(ranks_file, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "BLOCK_BYTES", 10)
+    batch = pa.record_batch({"doc_id": [1, 2, 3, 4], "text": ["long enough", None, "short", "as long as that"]})
+    found = list(byte_pairs.id_batches(iter([batch]), ranks_file))
+    assert [part["doc_id"].to_pylist() for part in found] == [[1], [2, 3], [4]]
+
+
 def test_random_texts_encode_as_in_tiktoken(ranks_file, reference):
     parts = byte_pairs.PartIds(ranks_file)
     draw = random.Random(5)
