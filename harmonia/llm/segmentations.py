@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,7 @@ SEED = 17
 # Bytes of text that are sampled together.
 BLOCK_BYTES = 1 << 18
 # Characters of distinct words that a task keeps the lattice of before it starts anew.
-MOST_PLACES = 1_000_000
+MOST_PLACES = 1_600_000
 # Log-probability of a character that only its bytes can spell.
 SPELLED = -25.0
 
@@ -98,8 +99,8 @@ class Lattice(NamedTuple):
     """The arcs of some words, sorted by start, over the places of their characters end to end.
 
     For words: the place of the first character.  For places: the end of the word, and the
-    first arc.  For arcs: start, stop, piece, probability among the arcs of its start, its
-    logarithm, that of the other arcs' probability, and the sum of probabilities up to and with its own.
+    first arc.  For arcs: start, stop, piece, probability among the arcs of its start, and
+    the sum of probabilities up to and with its own.
     """
 
     words: np.ndarray
@@ -109,8 +110,6 @@ class Lattice(NamedTuple):
     stop: np.ndarray
     piece: np.ndarray
     share: np.ndarray
-    log_share: np.ndarray
-    log_rest: np.ndarray
     reach: np.ndarray
 
 
@@ -169,35 +168,29 @@ def build_lattice(words: list[str], pieces: Pieces) -> Lattice:
     running = np.cumsum(share)
     reach = np.minimum(running - np.append(0, running)[first[start]], 1)
     places = (x.astype(np.int32) for x in (ends - sizes, end_of, first, start, stop, piece))
-    rest = 1 - share  # 0 where a place has a single arc
-    log_rest = np.where(rest < 1e-12, -np.inf, np.log(np.maximum(rest, 1e-300)))
-    return Lattice(*places, share, np.log(share), log_rest, reach.astype(np.float32))
+    return Lattice(*places, share, reach.astype(np.float32))
 
 
-class Words(dict):
+class Words(defaultdict):
     """The numbers of the words met so far, and their common lattice in room that is kept for later words."""
 
     def __init__(self, pieces: Pieces):
-        super().__init__()
+        super().__init__(count().__next__)
         self.pieces = pieces
         self.none = self.lattice = build_lattice([], pieces)
         self.room = list(self.lattice)
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        self.new.append(word)
-        return number
 
     def numbered(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The numbers of the words of each text, all of them in the lattice."""
         if len(self.lattice.end_of) > MOST_PLACES:
             self.clear()
+            self.default_factory = count().__next__
             self.lattice = self.none
+        before = len(self)
         numbers = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in texts]
-        if self.new:
-            self._append(build_lattice(self.new, self.pieces))
-            self.new = []
+        if len(self) > before:
+            new = list(islice(reversed(self), len(self) - before))
+            self._append(build_lattice(new[::-1], self.pieces))
         return numbers
 
     def _append(self, more: Lattice) -> None:
@@ -226,7 +219,7 @@ def _with_tail(room: np.ndarray, used: int, tail: np.ndarray) -> np.ndarray:
     return room
 
 
-def _uniform(key: np.ndarray, n: np.ndarray) -> np.ndarray:
+def _uniform(key: np.ndarray | np.uint64, n: np.ndarray) -> np.ndarray:
     """Numbers above 0 and below 1 that depend on ``key`` and the count ``n`` alone."""
     bits = mixed(mixed(key + n.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
     return ((bits >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
@@ -243,7 +236,7 @@ def walk(lattice: Lattice, place: np.ndarray, key: np.ndarray) -> tuple[np.ndarr
     open_ = np.arange(len(place))
     here = place
     while len(open_):
-        uniform = _uniform(key[open_], np.full(len(open_), len(steps)))
+        uniform = _uniform(key[open_], np.array([len(steps)]))
         arc, last = lattice.first[here], lattice.first[here + 1] - 1
         short = np.flatnonzero((lattice.reach[arc] < uniform) & (arc < last))
         while len(short):
@@ -274,19 +267,23 @@ class _Search:
 
     def add(self, lattice: Lattice, arcs: np.ndarray, word: np.ndarray, value: float, since: int) -> None:
         """Take in the path ``arcs`` of perturbed ``value``, and the sets that leave it from place ``since`` on."""
-        log_share = lattice.log_share[arcs]
+        share = lattice.share[arcs]
+        log_share = np.log(share)
         total = np.cumsum(log_share)
         n = len(self.paths)
         self.paths.append((arcs, word, total))
         self.found.append((arcs, float(total[-1]) if len(total) else 0.0))
-        mass = total[since:] - log_share[since:] + lattice.log_rest[arcs[since:]]
-        noise = _uniform(np.full(len(mass), self.key), (n + 1 << 40) + np.arange(since, since + len(mass)))
+        rest = 1 - share[since:]  # 0 where a place has a single arc
+        log_rest = np.where(rest < 1e-12, -np.inf, np.log(np.maximum(rest, 1e-300)))
+        mass = total[since:] - log_share[since:] + log_rest
+        noise = _uniform(self.key, (n + 1 << 40) + np.arange(since, since + len(mass)))
         best = -np.logaddexp(-value, -(mass + _gumbel(noise)))
         self.branches.append(np.concatenate([np.full(since, -np.inf), best]))
 
     def best(self) -> tuple[float, int, int, tuple[int, ...]] | None:
         """The set with the largest value, or None when all segmentations are found."""
-        sets = [(float(b.max()), i, int(b.argmax()), (int(self.paths[i][0][b.argmax()]),)) for i, b in enumerate(self.branches) if len(b)]
+        places = [(b, i, int(b.argmax())) for i, b in enumerate(self.branches) if len(b)]
+        sets = [(float(b[place]), i, place, (int(self.paths[i][0][place]),)) for b, i, place in places]
         top = max([*sets, *self.again], default=None)
         return top if top and top[0] > -np.inf else None
 
@@ -299,9 +296,9 @@ class _Search:
             self.branches[path][place] = -np.inf
         arcs, word, total = self.paths[path]
         start = lattice.start[arcs[place]]
-        others = np.setdiff1d(np.arange(lattice.first[start], lattice.first[start + 1]), taken)
+        others = np.array([i for i in range(lattice.first[start], lattice.first[start + 1]) if i not in taken])
         share = lattice.share[others]
-        draw = _uniform(np.full(2, self.key), (len(self.paths) + 1 << 50) + np.arange(2))
+        draw = _uniform(self.key, (len(self.paths) + 1 << 50) + np.arange(2))
         arc = int(others[min(int(np.searchsorted(np.cumsum(share), draw[0] * share.sum())), len(others) - 1)])
         rest = share[others != arc].sum()
         if rest > 1e-12:

@@ -152,6 +152,11 @@ def test_samples_follow_the_lattice_without_replacement():
     assert {tuple(ids.tolist()) for ids, _, _ in every} == set(exact)
 
 
+def test_lattice_takes_little_room():
+    lattice = segmentations.build_lattice(["▁these", "▁words"], segmentations.load_pieces(segmentations.default_model()))
+    assert sum(x.nbytes for x in lattice if len(x) == len(lattice.start)) <= 24 * len(lattice.start)
+
+
 def test_known_words_do_not_change_samples(monkeypatch):
     monkeypatch.setattr(segmentations, "MOST_PLACES", 30)
     pieces = segmentations.load_pieces(segmentations.default_model())
