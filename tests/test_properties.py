@@ -117,6 +117,5 @@ def test_headed_csv_round_trip(spark, scratch, rows):
     csvio.write_framed_lines(lines, path, [csvio.header_line(df.columns)])
     types = {"a": T.StringType(), "b": T.StringType(), "x": T.DoubleType(), "n": T.IntegerType()}
     got = csvio.read_csv(spark, path, types).collect()
-    # In the headed format an empty value is null, quoted or not.
-    want = [tuple(None if v == "" else v for v in row) for row in rows]
-    assert unsigned_zero(map(tuple, got)) == unsigned_zero(want)
+    # Empty text is written in quotes, which tell it from null.
+    assert unsigned_zero(map(tuple, got)) == unsigned_zero(rows)
