@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -166,3 +167,22 @@ def test_known_words_do_not_change_samples(monkeypatch):
         kept, fresh = (segmentations.sample_texts([text], key, words, 3)[0] for words in (known, segmentations.Words(pieces)))
         assert [ids.tolist() for ids, _, _ in kept] == [ids.tolist() for ids, _, _ in fresh]
         assert all(segmentations.spelled_text(ids, pieces) == text for ids, _, _ in kept)
+
+
+def test_few_branches_of_long_texts_are_weighed():
+    pieces = segmentations.load_pieces(segmentations.default_model())
+    texts = ["these words are all well known to the model " * 500, "xqz " * 3, ""]
+    keys = np.arange(3, dtype=np.uint64)
+    kept = segmentations.sample_texts(texts, keys, segmentations.Words(pieces), 4)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(segmentations, "FIRST_PLACES", 1 << 20)
+        every = segmentations.sample_texts(texts, keys, segmentations.Words(pieces), 4)
+    for some, all_ in zip(kept, every):
+        assert [(ids.tolist(), a, b) for ids, a, b in some] == [(ids.tolist(), a, b) for ids, a, b in all_]
+
+
+def test_words_keep_the_blanks_before_them():
+    texts = ["a  b\n\n c \n   d ", "\n", " ", "", "x\n", "▁▁y z"]
+    words = segmentations.split_words(texts).to_pylist()
+    pattern = re.compile("▁*[^▁\n]+|\n|▁+")
+    assert [w or [] for w in words] == [pattern.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts]
