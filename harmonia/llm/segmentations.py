@@ -35,7 +35,7 @@ SEED = 17
 # Bytes of text that are sampled together.
 BLOCK_BYTES = 1 << 18
 # Characters of distinct words that a task keeps the lattice of before it starts anew.
-MOST_PLACES = 1_600_000
+MOST_PLACES = 250_000
 # Words whose lattice is built together; few enough for a processor's cache.
 WORDS_AT_ONCE = 5000
 # Log-probability of a character that only its bytes can spell.

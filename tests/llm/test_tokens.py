@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -169,6 +170,20 @@ def test_known_words_do_not_change_samples(monkeypatch):
         assert all(segmentations.spelled_text(ids, pieces) == text for ids, _, _ in kept)
 
 
+def test_segmentation_of_ever_new_words_takes_little_memory():
+    # Made-up words, each of them new.
+    pieces = segmentations.load_pieces(segmentations.default_model())
+    known = segmentations.Words(pieces)
+    tracemalloc.start()
+    for block in range(8):
+        texts = [" ".join(f"{chr(97 + i % 26)}er{block * 20_000 + i:x}tion" for i in range(first, first + 500)) for first in range(0, 20_000, 500)]
+        found = segmentations.sample_texts(texts, np.arange(len(texts), dtype=np.uint64), known, 2)
+        assert [len(rows) for rows in found] == [2] * len(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 130e6, most
+
+
 def test_few_branches_of_long_texts_are_weighed():
     pieces = segmentations.load_pieces(segmentations.default_model())
     texts = ["these words are all well known to the model " * 500, "xqz " * 3, ""]
